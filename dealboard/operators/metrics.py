@@ -46,22 +46,37 @@ def keyed_bookings(bookings: DataFrame, kind: BookingKind) -> DataFrame:
     return bookings.where(cond)
 
 
-def aggregate_measures(stamped: DataFrame, kind: BookingKind) -> DataFrame:
-    """Measures per key and ``created_at`` stamp.
+def user_measures(stamped: DataFrame, kind: BookingKind) -> DataFrame:
+    """Level 1: additive counts and ``any_done`` per key, stamp and user.
 
     ``stamped`` holds the counted bookings with non-NULL keys and a
     ``created_at`` column already replaced by the period stamp.
     """
-    keys = [*kind.key, "created_at"]
-    level1 = stamped.groupBy(*keys, "user_id").agg(*_level1_measures(kind))
-    additive = kind.additive_measures
-    return level1.groupBy(*keys).agg(
-        *[F.sum(m).alias(m) for m in additive],
+    return stamped.groupBy(*kind.key, "created_at", "user_id").agg(*_level1_measures(kind))
+
+
+def merge_user_measures(level1: DataFrame, kind: BookingKind) -> DataFrame:
+    """Combine level-1 rows of the same key, stamp and user (e.g. old state and a new batch)."""
+    return level1.groupBy(*kind.key, "created_at", "user_id").agg(
+        *[F.sum(m).alias(m) for m in kind.additive_measures],
+        F.max("any_done").alias("any_done"),
+    )
+
+
+def group_measures(level1: DataFrame, kind: BookingKind) -> DataFrame:
+    """Level 2: fact measures per key and stamp from level-1 rows."""
+    return level1.groupBy(*kind.key, "created_at").agg(
+        *[F.sum(m).alias(m) for m in kind.additive_measures],
         F.count("user_id").alias("user_booked"),
         F.count_if(F.col("any_done")).alias("user_used"),
     )
 
 
+def aggregate_measures(stamped: DataFrame, kind: BookingKind) -> DataFrame:
+    """Measures per key and ``created_at`` stamp, in one scan and two grouped steps."""
+    return group_measures(user_measures(stamped, kind), kind)
+
+
 def distinct_user_status(bookings: DataFrame, kind: BookingKind) -> DataFrame:
     """Distinct (key, user_id, status) among the given bookings; NULL is a value of its own."""
     return bookings.select(*kind.key, "user_id", "status").distinct()

@@ -51,33 +51,21 @@ class FactStore:
     def read_stamps(self, stamps: Iterable[int]) -> DataFrame:
         """The rows of the given periods, reading only their folders.
 
-        Going to the partition folders directly skips listing the whole store,
-        which matters once it holds years of daily partitions.
+        One glob names the wanted partition folders, so the store is never listed
+        as a whole, which matters once it holds years of daily partitions.
+        Periods without a folder contribute no rows.
         """
-        paths = {int(s): f"{self.path}/{STAMP}={int(s)}" for s in stamps}
-        if not paths:
+        wanted = sorted({int(s) for s in stamps})
+        if not wanted:
             return self.spark.createDataFrame([], self.schema)
+        pattern = f"{self.path}/{STAMP}={{{','.join(str(s) for s in wanted)}}}"
         try:
-            df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(
-                *paths.values()
-            )
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            # Some folders are missing: read those that exist one by one.
-            parts = [self._read_one(s, p) for s, p in paths.items()]
-            df = parts[0]
-            for part in parts[1:]:
-                df = df.unionByName(part)
-        return df.select(*self.columns)
-
-    def _read_one(self, stamp: int, path: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(path)
+            df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], self.schema)
+        return df.select(*self.columns)
 
     def read_range(self, lo: int | None, hi: int | None) -> DataFrame:
         df = self.read()
