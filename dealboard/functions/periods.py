@@ -102,15 +102,32 @@ def dates_between(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
+def fixed_offset(zone: str) -> int | None:
+    """The zone's UTC offset in seconds if it never changed from 1900 to 2100, else None.
+
+    Fixed-offset zones (UTC above all) let the column helpers below use plain
+    integer arithmetic instead of per-row time-zone conversions.
+    """
+    tz = ZoneInfo(zone)
+    offsets = {
+        dt.datetime(year, month, 1, 12, tzinfo=tz).utcoffset()
+        for year in range(1900, 2101)
+        for month in (1, 4, 7, 10)
+    }
+    if len(offsets) != 1:
+        return None
+    return int(offsets.pop().total_seconds())
+
+
 # ----------------------------------------------------------------------------
 # Column expressions. All of them are independent of the session time zone.
 # ----------------------------------------------------------------------------
 
 
 def epoch_seconds(created_at: Column, millis: bool) -> Column:
-    """Booking time as whole epoch seconds, rounding down."""
+    """Booking time as whole epoch seconds, rounding down (integer arithmetic)."""
     if millis:
-        return F.floor(created_at / F.lit(1000))
+        return (created_at - F.pmod(created_at, F.lit(1000))) / F.lit(1000)
     return created_at
 
 
@@ -120,16 +137,21 @@ def local_date(seconds: Column, zone: str) -> Column:
     ``from_utc_timestamp`` yields the instant whose UTC wall clock equals the
     zone's wall clock, so its UTC day number is the local date.
     """
-    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), F.lit(zone)))
+    offset = fixed_offset(zone)
+    if offset is not None:
+        shifted = seconds + F.lit(offset)
+    else:
+        shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), F.lit(zone)))
     return F.date_from_unix_date(F.floor(shifted / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
 def local_time_of_date(date_col: Column, seconds_into_day: int, zone: str) -> Column:
     """Epoch second of ``date_col`` at a wall-clock offset, interpreted in ``zone``."""
-    wall = F.timestamp_seconds(
-        F.unix_date(date_col).cast("long") * F.lit(SECONDS_PER_DAY) + F.lit(seconds_into_day)
-    )
-    return F.unix_seconds(F.to_utc_timestamp(wall, F.lit(zone)))
+    wall_seconds = F.unix_date(date_col).cast("long") * F.lit(SECONDS_PER_DAY) + F.lit(seconds_into_day)
+    offset = fixed_offset(zone)
+    if offset is not None:
+        return wall_seconds - F.lit(offset)
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), F.lit(zone)))
 
 
 def day_start_of_date(date_col: Column, zone: str) -> Column:

@@ -12,6 +12,7 @@ Plain Parquet has no transactions, so one writer per store at a time is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,10 +27,19 @@ STAMP = "created_at"
 
 
 class FactStore:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    """Rows laid out by ``created_at`` stamp under ``path``.
+
+    Writes shuffle rows by stamp *and* ``spread`` columns, so one period's rows
+    are written by many tasks in parallel rather than by one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, spread: tuple[str, ...] = ("business_id",)
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.spread = spread
         self.columns = [f.name for f in schema.fields]
         self._data_schema = StructType([f for f in schema.fields if f.name != STAMP])
 
@@ -82,7 +92,7 @@ class FactStore:
         rebuild every period at once."""
         (
             rows.select(*self.columns)
-            .repartition(STAMP)
+            .repartition(STAMP, *self.spread)
             .write.mode("overwrite")
             .partitionBy(STAMP)
             .parquet(self.path)
@@ -90,18 +100,20 @@ class FactStore:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without removing or merging anything."""
-        rows.select(*self.columns).repartition(STAMP).write.mode("append").partitionBy(STAMP).parquet(
-            self.path
-        )
+        rows.select(*self.columns).repartition(STAMP, *self.spread).write.mode("append").partitionBy(
+            STAMP
+        ).parquet(self.path)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into the shared checkpoint folder.
+        """Compute ``rows`` once into a staging table in the shared checkpoint folder.
 
         This cuts the lineage, so rows derived from the store can overwrite it,
-        and later steps reuse the result instead of recomputing it.
+        and later steps reuse the result instead of recomputing it. (An RDD
+        checkpoint would compute the plan twice unless cached first.)
         """
-        shared_dir(self.spark)
-        return rows.select(*self.columns).checkpoint(eager=True)
+        staging = f"{shared_dir(self.spark)}/dealboard-staging/{uuid.uuid4().hex}"
+        rows.select(*self.columns).write.parquet(staging)
+        return self.spark.read.schema(self.schema).parquet(staging).select(*self.columns)
 
     def overwrite_stamps(self, rows: DataFrame, stamps: Iterable[int] | None = None) -> None:
         """Make the partitions of ``stamps`` hold exactly ``rows``.
@@ -119,7 +131,7 @@ class FactStore:
             if keep != present:
                 rows = rows.where(F.col(STAMP).isin(sorted(keep)))
             (
-                rows.repartition(STAMP)
+                rows.repartition(STAMP, *self.spread)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(STAMP)

@@ -55,7 +55,7 @@ class StreamingFacts:
         self.grain = grain
         self.zone = zone
         self.store = FactStore(spark, store_path, kind.fact_schema)
-        self.state = FactStore(spark, state_path, state_schema(kind))
+        self.state = FactStore(spark, state_path, state_schema(kind), spread=("business_id", "user_id"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         kind = self.kind
