@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from dataclasses import dataclass
+from functools import lru_cache
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -102,21 +104,50 @@ def dates_between(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def fixed_offset(zone: str) -> int | None:
-    """The zone's UTC offset in seconds if it never changed from 1900 to 2100, else None.
+@dataclass(frozen=True)
+class OffsetTail:
+    """From epoch second ``since`` on (always, when ``since`` is None) the zone keeps
+    the UTC offset ``offset``; ``offset_before`` is the one in force just before."""
 
-    Fixed-offset zones (UTC above all) let the column helpers below use plain
-    integer arithmetic instead of per-row time-zone conversions.
+    since: int | None
+    offset: int
+    offset_before: int
+
+
+def _offset_at(tz: ZoneInfo, instant: int) -> int:
+    return int(dt.datetime.fromtimestamp(instant, tz).utcoffset().total_seconds())
+
+
+_SCAN_FROM = int(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+_SCAN_TO = int(dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+_SCAN_STEP = 7 * SECONDS_PER_DAY
+
+
+@lru_cache(maxsize=64)
+def offset_tail(zone: str) -> OffsetTail:
+    """The last span (up to 2100) over which ``zone`` keeps one UTC offset.
+
+    Walks back from 2100 a week at a time and pins the last change to the
+    second. A zone without changes since 1900 (UTC above all) gets ``since``
+    None. The column helpers below use plain integer arithmetic inside the
+    span and Spark's time-zone conversions only before it, so modern rows in a
+    zone such as Asia/Ho_Chi_Minh never pay for a conversion.
     """
     tz = ZoneInfo(zone)
-    offsets = {
-        dt.datetime(year, month, 1, 12, tzinfo=tz).utcoffset()
-        for year in range(1900, 2101)
-        for month in (1, 4, 7, 10)
-    }
-    if len(offsets) != 1:
-        return None
-    return int(offsets.pop().total_seconds())
+    off = _offset_at(tz, _SCAN_TO)
+    t = _SCAN_TO
+    while t - _SCAN_STEP >= _SCAN_FROM and _offset_at(tz, t - _SCAN_STEP) == off:
+        t -= _SCAN_STEP
+    if t - _SCAN_STEP < _SCAN_FROM:
+        return OffsetTail(None, off, off)
+    lo, hi = t - _SCAN_STEP, t
+    while hi - lo > 1:
+        mid = (lo + hi) // 2
+        if _offset_at(tz, mid) == off:
+            hi = mid
+        else:
+            lo = mid
+    return OffsetTail(hi, off, _offset_at(tz, lo))
 
 
 # ----------------------------------------------------------------------------
@@ -134,24 +165,31 @@ def epoch_seconds(created_at: Column, millis: bool) -> Column:
 def local_date(seconds: Column, zone: str) -> Column:
     """Local calendar date in ``zone`` of an epoch-seconds column.
 
-    ``from_utc_timestamp`` yields the instant whose UTC wall clock equals the
-    zone's wall clock, so its UTC day number is the local date.
+    Inside the zone's last fixed-offset span this is integer arithmetic.
+    Before it, ``from_utc_timestamp`` yields the instant whose UTC wall clock
+    equals the zone's wall clock, so its UTC day number is the local date.
     """
-    offset = fixed_offset(zone)
-    if offset is not None:
-        shifted = seconds + F.lit(offset)
+    tail = offset_tail(zone)
+    fast = seconds + F.lit(tail.offset)
+    if tail.since is None:
+        shifted = fast
     else:
-        shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), F.lit(zone)))
+        slow = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), F.lit(zone)))
+        shifted = F.when(seconds >= F.lit(tail.since), fast).otherwise(slow)
     return F.date_from_unix_date(F.floor(shifted / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
 def local_time_of_date(date_col: Column, seconds_into_day: int, zone: str) -> Column:
     """Epoch second of ``date_col`` at a wall-clock offset, interpreted in ``zone``."""
     wall_seconds = F.unix_date(date_col).cast("long") * F.lit(SECONDS_PER_DAY) + F.lit(seconds_into_day)
-    offset = fixed_offset(zone)
-    if offset is not None:
-        return wall_seconds - F.lit(offset)
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), F.lit(zone)))
+    tail = offset_tail(zone)
+    fast = wall_seconds - F.lit(tail.offset)
+    if tail.since is None:
+        return fast
+    slow = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), F.lit(zone)))
+    # Wall times from this point on are unambiguous and use the tail offset.
+    threshold = tail.since + max(tail.offset, tail.offset_before)
+    return F.when(wall_seconds >= F.lit(threshold), fast).otherwise(slow)
 
 
 def day_start_of_date(date_col: Column, zone: str) -> Column:

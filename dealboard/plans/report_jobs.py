@@ -205,7 +205,7 @@ def deal_report_backfill(
     facts = build_range_facts(tables, DEAL_KIND, first, last, DAY, zone)
     reports = nest(enrich(facts, tables, DEAL_KIND), DEAL_KIND, ("created_at",))
     folder = work_dir(spark, "deal-report-archive", out_dir)
-    writer = reports.repartition("created_at", "business_id").write.mode("overwrite").partitionBy("created_at")
+    writer = reports.repartitionByRange("created_at", "business_id").write.mode("overwrite").partitionBy("created_at")
     if first is not None or last is not None:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder)

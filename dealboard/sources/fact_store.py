@@ -29,8 +29,9 @@ STAMP = "created_at"
 class FactStore:
     """Rows laid out by ``created_at`` stamp under ``path``.
 
-    Writes shuffle rows by stamp *and* ``spread`` columns, so one period's rows
-    are written by many tasks in parallel rather than by one.
+    Writes range-partition rows by stamp and then ``spread`` columns: small
+    periods share a task and a file, while a large period's rows are split over
+    many tasks instead of landing on one.
     """
 
     def __init__(
@@ -92,7 +93,7 @@ class FactStore:
         rebuild every period at once."""
         (
             rows.select(*self.columns)
-            .repartition(STAMP, *self.spread)
+            .repartitionByRange(STAMP, *self.spread)
             .write.mode("overwrite")
             .partitionBy(STAMP)
             .parquet(self.path)
@@ -100,7 +101,7 @@ class FactStore:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without removing or merging anything."""
-        rows.select(*self.columns).repartition(STAMP, *self.spread).write.mode("append").partitionBy(
+        rows.select(*self.columns).repartitionByRange(STAMP, *self.spread).write.mode("append").partitionBy(
             STAMP
         ).parquet(self.path)
 
@@ -131,7 +132,7 @@ class FactStore:
             if keep != present:
                 rows = rows.where(F.col(STAMP).isin(sorted(keep)))
             (
-                rows.repartition(STAMP, *self.spread)
+                rows.repartitionByRange(STAMP, *self.spread)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(STAMP)

@@ -16,12 +16,15 @@ def test_known_bounds():
     assert P.month_bounds("2024-02-10", "UTC")[1] - P.month_bounds("2024-02-10", "UTC")[0] == 29 * 86400 - 1
 
 
-@pytest.mark.parametrize("zone", ["UTC", "Asia/Ho_Chi_Minh", "America/New_York", "Europe/Berlin", "America/Santiago"])
+@pytest.mark.parametrize(
+    "zone", ["UTC", "Asia/Ho_Chi_Minh", "America/New_York", "Europe/Berlin", "America/Santiago", "Pacific/Apia"]
+)
 @pytest.mark.parametrize("grain", [P.DAY, P.MONTH])
 def test_row_stamps_match_scalar_bounds(spark, zone, grain):
     days = [
         dt.date(2024, 2, 29), dt.date(2024, 3, 10), dt.date(2024, 3, 31), dt.date(2024, 11, 3),
         dt.date(2024, 10, 27), dt.date(2024, 4, 6), dt.date(2024, 9, 7), dt.date(2023, 12, 31),
+        dt.date(1975, 6, 13), dt.date(1970, 1, 15), dt.date(2011, 12, 29), dt.date(2011, 12, 31),
     ]
     rows = []
     for d in days:
@@ -48,3 +51,27 @@ def test_local_dates_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == [dt.date(2024, 1, 20), dt.date(2024, 1, 20)]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Ho_Chi_Minh", "Asia/Kolkata", "Pacific/Apia", "Europe/Berlin"])
+def test_fixed_offset_span_matches_spark_conversions(spark, zone):
+    """Inside a zone's last fixed-offset span the arithmetic equals Spark's own conversion."""
+    tail = P.offset_tail(zone)
+    start = tail.since if tail.since is not None else 0
+    instants = [start + k for k in (-90000, -3601, -1, 0, 1, 3600, 86399, 86400 * 400 + 7)]
+    instants += [0, 1705708799, 1705708800, 1714496397]
+    df = spark.createDataFrame([(i,) for i in instants], "s long")
+    slow_date = F.date_from_unix_date(
+        F.floor(
+            F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(F.col("s")), F.lit(zone))) / F.lit(86400)
+        ).cast("int")
+    )
+    d = P.local_date(F.col("s"), zone)
+    slow_stamp = F.unix_seconds(
+        F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(d).cast("long") * 86400 + 86399), F.lit(zone))
+    )
+    rows = df.select(d.alias("fast"), slow_date.alias("slow"), P.stamp_of_date(d, P.DAY, zone).alias("fs"),
+                     slow_stamp.alias("ss")).collect()
+    for r in rows:
+        assert r["fast"] == r["slow"]
+        assert r["fs"] == r["ss"]
