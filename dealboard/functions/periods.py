@@ -214,16 +214,20 @@ def start_of_date(date_col: Column, grain: str, zone: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
-def counted_stamp(created_at: Column, millis: bool, grain: str, zone: str) -> Column:
+def counted_stamp(
+    created_at: Column, millis: bool, grain: str, zone: str, include_last_second: bool = False
+) -> Column:
     """Stamp of the period whose facts count a booking, or NULL if none does.
 
     A booking counts in the period whose local span holds its date when
     ``first second * unit <= created_at <= stamp * unit``. For millisecond
-    bookings this leaves the last 999 ms of every period uncounted.
+    bookings this leaves the last 999 ms of every period uncounted, unless
+    ``include_last_second`` extends the upper bound to the end of that second.
     """
     unit = 1000 if millis else 1
     d = local_date(epoch_seconds(created_at, millis), zone)
     s = stamp_of_date(d, grain, zone)
     lo = start_of_date(d, grain, zone)
-    inside = (created_at >= lo * F.lit(unit)) & (created_at <= s * F.lit(unit))
+    upper = s * F.lit(unit) + F.lit(unit - 1 if include_last_second else 0)
+    inside = (created_at >= lo * F.lit(unit)) & (created_at <= upper)
     return F.when(inside, s)

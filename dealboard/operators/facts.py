@@ -41,14 +41,22 @@ def attach_province(measures: DataFrame, lookup: DataFrame, kind: BookingKind) -
 
 
 def period_bookings(
-    bookings: DataFrame, kind: BookingKind, lo: int, hi: int, business_id: int | None = None
+    bookings: DataFrame,
+    kind: BookingKind,
+    lo: int,
+    hi: int,
+    business_id: int | None = None,
+    include_last_second: bool = False,
 ) -> DataFrame:
     """Keyed bookings counted in the period [lo, hi] (epoch seconds), stamped with ``hi``.
 
     The bounds are literals on the raw column, so they reach the Parquet scan.
+    ``include_last_second`` also counts the rest of the last second (999 ms of
+    millisecond bookings), which the default leaves out.
     """
     unit = kind.unit
-    rows = bookings.where(F.col("created_at").between(lo * unit, hi * unit))
+    top = hi * unit + (unit - 1 if include_last_second else 0)
+    rows = bookings.where(F.col("created_at").between(lo * unit, top))
     if business_id is not None:
         rows = rows.where(F.col("business_id") == F.lit(business_id))
     return keyed_bookings(rows, kind).withColumn("created_at", F.lit(hi).cast("long"))
@@ -61,6 +69,7 @@ def stamped_bookings(
     zone: str,
     first: dt.date | str | None = None,
     last: dt.date | str | None = None,
+    include_last_second: bool = False,
 ) -> DataFrame:
     """Keyed bookings of every period of ``grain`` meeting [first, last], each stamped
     with its own period's stamp; bookings that no period counts are left out."""
@@ -69,9 +78,10 @@ def stamped_bookings(
     if lo is not None:
         rows = rows.where(F.col("created_at") >= F.lit(lo * kind.unit))
     if hi is not None:
-        rows = rows.where(F.col("created_at") <= F.lit(hi * kind.unit))
+        rows = rows.where(F.col("created_at") <= F.lit(hi * kind.unit + kind.unit - 1))
     stamped = keyed_bookings(rows, kind).withColumn(
-        "created_at", counted_stamp(F.col("created_at"), kind.millis, grain, zone)
+        "created_at",
+        counted_stamp(F.col("created_at"), kind.millis, grain, zone, include_last_second),
     )
     return stamped.where(F.col("created_at").isNotNull())
 
@@ -88,10 +98,11 @@ def build_period_facts(
     grain: str = DAY,
     zone: str = "UTC",
     business_id: int | None = None,
+    include_last_second: bool = False,
 ) -> DataFrame:
     """Facts of the day or month holding ``day``, for one business or all."""
     lo, hi = period_bounds(day, grain, zone)
-    stamped = period_bookings(tables.bookings(kind), kind, lo, hi, business_id)
+    stamped = period_bookings(tables.bookings(kind), kind, lo, hi, business_id, include_last_second)
     return facts_from_bookings(stamped, tables, kind)
 
 
@@ -102,13 +113,16 @@ def build_range_facts(
     last: dt.date | str | None,
     grain: str = DAY,
     zone: str = "UTC",
+    include_last_second: bool = False,
 ) -> DataFrame:
     """Facts of every period of ``grain`` meeting [first, last], all businesses, in one job.
 
     Equals the single-period build run period by period. ``None`` leaves a side
     of the range open, so ``(None, None)`` covers the whole booking log.
     """
-    stamped = stamped_bookings(tables.bookings(kind), kind, grain, zone, first, last)
+    stamped = stamped_bookings(
+        tables.bookings(kind), kind, grain, zone, first, last, include_last_second
+    )
     return facts_from_bookings(stamped, tables, kind)
 
 

@@ -43,6 +43,7 @@ class FactStore:
         self.spread = spread
         self.columns = [f.name for f in schema.fields]
         self._data_schema = StructType([f for f in schema.fields if f.name != STAMP])
+        self._staged: list[str] = []
 
     # -- reading --------------------------------------------------------------
 
@@ -114,15 +115,31 @@ class FactStore:
         """
         staging = f"{shared_dir(self.spark)}/dealboard-staging/{uuid.uuid4().hex}"
         rows.select(*self.columns).write.parquet(staging)
+        self._staged.append(staging)
         return self.spark.read.schema(self.schema).parquet(staging).select(*self.columns)
 
-    def overwrite_stamps(self, rows: DataFrame, stamps: Iterable[int] | None = None) -> None:
+    def release_staging(self) -> None:
+        """Delete the staging tables this store wrote, once no plan reads them any more."""
+        staged, self._staged = self._staged, []
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None or not staged:
+            return
+        conf = self.spark._jsc.hadoopConfiguration()
+        for folder in staged:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+    def overwrite_stamps(
+        self, rows: DataFrame, stamps: Iterable[int] | None = None, materialized: bool = False
+    ) -> None:
         """Make the partitions of ``stamps`` hold exactly ``rows``.
 
         Rows whose stamp is not listed are ignored; with ``stamps`` omitted the
         stamps of ``rows`` are used. Listed stamps that get no rows are cleared.
+        Pass ``materialized`` when ``rows`` already come from ``materialize``.
         """
-        rows = self.materialize(rows)
+        if not materialized:
+            rows = self.materialize(rows)
         present = {r[0] for r in rows.select(STAMP).distinct().collect()}
         wanted = present if stamps is None else {int(s) for s in stamps}
         if not wanted:
@@ -162,12 +179,13 @@ class FactStore:
         fresh = new_rows.select(*self.columns).where(F.col(STAMP) == F.lit(stamp))
         if business_id is None:
             self.overwrite_stamps(fresh, [stamp])
-            return
-        kept = self.read_stamp(stamp).where(
-            ~F.col("business_id").eqNullSafe(F.lit(business_id))
-        )
-        fresh = fresh.where(F.col("business_id") == F.lit(business_id))
-        self.overwrite_stamps(kept.unionByName(fresh), [stamp])
+        else:
+            kept = self.read_stamp(stamp).where(
+                ~F.col("business_id").eqNullSafe(F.lit(business_id))
+            )
+            fresh = fresh.where(F.col("business_id") == F.lit(business_id))
+            self.overwrite_stamps(kept.unionByName(fresh), [stamp])
+        self.release_staging()
 
     def replace_range(self, new_rows: DataFrame, lo: int | None, hi: int | None) -> None:
         """Overwrite every stamp in [lo, hi] with ``new_rows``; stored stamps of the range that
@@ -183,7 +201,8 @@ class FactStore:
         fresh = self.materialize(fresh)
         stored = self.read_range(lo, hi).select(STAMP)
         stamps = [r[0] for r in stored.union(fresh.select(STAMP)).distinct().collect()]
-        self.overwrite_stamps(fresh, stamps)
+        self.overwrite_stamps(fresh, stamps, materialized=True)
+        self.release_staging()
 
     def merge_slices(self, new_rows: DataFrame, touched: DataFrame) -> None:
         """Replace the (business_id, created_at) slices listed in ``touched`` with ``new_rows``.
@@ -198,3 +217,4 @@ class FactStore:
         kept = self.read_stamps(stamps).join(touched, ["business_id", STAMP], "left_anti")
         fresh = new_rows.select(*self.columns).join(touched, ["business_id", STAMP], "left_semi")
         self.overwrite_stamps(kept.unionByName(fresh), stamps)
+        self.release_staging()

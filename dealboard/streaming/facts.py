@@ -66,6 +66,7 @@ class StreamingFacts:
         )
         touched = sorted(r[0] for r in partial.select("created_at").distinct().collect())
         if not touched:
+            self.state.release_staging()
             return
         existing = self.state.read_stamps(touched)
         done = {
@@ -74,14 +75,18 @@ class StreamingFacts:
         }
         pending = [s for s in touched if s not in done]
         if pending:
-            merged = merge_user_measures(
-                existing.where(F.col("created_at").isin(pending)).unionByName(
-                    partial.where(F.col("created_at").isin(pending))
-                ),
-                kind,
-            ).withColumn("last_batch", F.lit(batch_id).cast("long"))
-            self.state.overwrite_stamps(merged, pending)
+            before = existing.where(F.col("created_at").isin(pending))
+            if before.isEmpty():
+                # First rows for these periods: the batch's rows are the new state.
+                self.state.overwrite_stamps(partial, pending, materialized=True)
+            else:
+                merged = merge_user_measures(
+                    before.unionByName(partial.where(F.col("created_at").isin(pending))), kind
+                ).withColumn("last_batch", F.lit(batch_id).cast("long"))
+                self.state.overwrite_stamps(merged, pending)
         self.rebuild(touched)
+        self.state.release_staging()
+        self.store.release_staging()
 
     def rebuild(self, stamps: list[int]) -> None:
         """Rewrite the facts of ``stamps`` from the user-level state."""

@@ -48,3 +48,29 @@ def test_reservation_days_add_up_to_months(spark, sample_dir):
     # Reservation times are whole seconds, so no booking falls between days.
     for zone in ("UTC", "Europe/Berlin"):
         assert check_jobs.reservation_period_reconciliation(spark, sample_dir, zone=zone).count() == 0
+
+
+def test_including_the_last_second_counts_the_day_gap(spark, sample_dir):
+    from dealboard.plans import check_jobs as cj
+
+    tables = Tables(spark, sample_dir)
+    day = "2024-01-19"
+    plain = build_period_facts(tables, DEAL_KIND, day).agg(F.sum("booked")).first()[0]
+    closed = build_period_facts(tables, DEAL_KIND, day, include_last_second=True).agg(F.sum("booked")).first()[0]
+    gap = (
+        cj.day_gap_bookings(spark, sample_dir)
+        .where(
+            (F.col("d") == F.lit(day).cast("date"))
+            & F.col("id").isNotNull()
+            & F.col("business_id").isNotNull()
+            & F.col("deal_id").isNotNull()
+        )
+        .join(tables.places().select(F.col("id").alias("place_id"), "province_id"), "place_id")
+        .join(tables.provinces().select(F.col("id").alias("province_id")), "province_id")
+        .count()
+    )
+    assert closed - plain == gap
+    backfill = build_range_facts(tables, DEAL_KIND, day, day, DAY, "UTC", include_last_second=True)
+    assert spark_rows(backfill) == spark_rows(
+        build_period_facts(tables, DEAL_KIND, day, include_last_second=True)
+    )
