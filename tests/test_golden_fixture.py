@@ -146,3 +146,29 @@ def test_slice_replacement_keeps_other_slices_and_clears_empty_ones(spark, fixtu
     # Business 2 on 2019-09-22 has no bookings, so replacing it removes nothing but its slice.
     stamps = {r[-1] for r in after}
     assert stamps == {DAY_STAMP, DAY_STAMP - 86400}
+
+
+def test_an_empty_result_clears_its_slice_and_reruns_do_not_duplicate(spark, fixture_dir):
+    from dealboard.sources.fact_store import FactStore
+
+    store_dir = tempfile.mkdtemp(prefix="store-") + "/facts"
+    store = FactStore(spark, store_dir, TABLE_SCHEMAS["fact_deal_daily_report"])
+    # Made-up stored rows: business 9 (no bookings) on the report day, and a day without bookings.
+    quiet_day_stamp = 1546387199  # 2019-01-01 23:59:59 UTC
+    store.seed(
+        spark.createDataFrame(
+            [(9, 10, 1, 100, 5, 5, 5, 5, DAY_STAMP), (1, 10, 1, 100, 7, 7, 7, 7, quiet_day_stamp)],
+            TABLE_SCHEMAS["fact_deal_daily_report"],
+        )
+    )
+    after = spark_rows(fact_jobs.fact_replace_slice(spark, fixture_dir, day=DAY, business_id=9, store_dir=store_dir))
+    assert [r for r in after if r[0] == 9] == []
+    assert [r for r in after if r[-1] == quiet_day_stamp] == [(1, 10, 1, 100, 7, 7, 7, 7, quiet_day_stamp)]
+    assert fact_jobs.daily_deal_fact(spark, fixture_dir, day="2019-01-01", store_dir=store_dir).count() == 0
+    assert store.read().where(f"created_at = {quiet_day_stamp}").count() == 0
+
+    monthly_dir = tempfile.mkdtemp(prefix="monthly-") + "/facts"
+    once = spark_rows(fact_jobs.monthly_deal_fact(spark, fixture_dir, month=DAY, store_dir=monthly_dir))
+    twice = spark_rows(fact_jobs.monthly_deal_fact(spark, fixture_dir, month=DAY, store_dir=monthly_dir))
+    assert once == twice
+    assert FactStore(spark, monthly_dir, TABLE_SCHEMAS["fact_deal_daily_report"]).read().count() == len(once)
