@@ -26,13 +26,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for a large cluster: start shuffles wide and let adaptive
+# execution coalesce them to ~128 MB partitions, read ~256 MB scan splits, and
+# split a join partition once it is 5x the median and over 256 MB.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
+}
+
+
 def build_session(
-    master: str | None = None, app_name: str = "dealboard", shuffle_partitions: int | None = None
+    master: str | None = None,
+    app_name: str = "dealboard",
+    shuffle_partitions: int | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
