@@ -56,3 +56,21 @@ def test_blocked_business_raises_not_found(spark, sample_dir):
 
 def test_unknown_business_gives_no_rows(spark, sample_dir):
     assert rj.daily_deal_report(spark, sample_dir, business_id=-12345).count() == 0
+
+
+def test_reservation_report_json_parses_back_to_reports(spark, sample_dir):
+    reports = {
+        (r["business_id"], r["reservation_id"]): [p.asDict() for p in r["places"]]
+        for r in rj.daily_reservation_report(spark, sample_dir).collect()
+    }
+    docs = rj.reservation_report_json(spark, sample_dir).collect()
+    assert len(docs) == len(reports)
+    nulls = 0
+    for d in docs:
+        parsed = json.loads(d["json"])
+        assert list(parsed) == ["reservation_id", "places"]
+        assert parsed["places"] == reports[(d["business_id"], d["reservation_id"])]
+        for place in parsed["places"]:
+            assert list(place) == list(rj.RESERVATION_KIND.place_fields)
+            nulls += sum(v is None for v in place.values())
+    assert nulls > 0, "sample has NULL names, which must be written as null"
