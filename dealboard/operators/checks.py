@@ -17,6 +17,7 @@ from dealboard.functions.periods import (
     local_date,
     stamp_of_date,
 )
+from dealboard.operators.joins import hot_values, skew_safe_join
 from dealboard.schemas import BookingKind
 from dealboard.sources.tables import Tables
 
@@ -105,9 +106,9 @@ def unreported(bookings: DataFrame, tables: Tables, kind: BookingKind, offer_rea
     """Each booking that fails a report check, with the first failed check as ``reason``.
 
     Checks in order: a NULL key, an unknown place, a place without a known
-    province, an unknown business, an unknown offer. Row-level joins against the
-    dimensions: broadcast when a dimension is small, otherwise sort-merge with
-    adaptive skew splitting for hot places and offers.
+    province, an unknown business, an unknown offer. These are row-level joins
+    against the dimensions, so hot places, businesses and offers (found in one
+    pass over the key columns) are spread over several tasks.
     """
     places = tables.places().select(
         F.col("id").alias("place_id"), F.col("province_id").alias("_province_id"), F.lit(True).alias("_place")
@@ -118,11 +119,10 @@ def unreported(bookings: DataFrame, tables: Tables, kind: BookingKind, offer_rea
     place_info = places.join(provinces, "_province_id", "left").select(
         "place_id", "_place", F.coalesce("_province", F.lit(False)).alias("_province")
     )
-    joined = (
-        bookings.join(place_info, "place_id", "left")
-        .join(businesses, "business_id", "left")
-        .join(offers, kind.offer_col, "left")
-    )
+    hot = hot_values(bookings, ["place_id", "business_id", kind.offer_col])
+    joined = skew_safe_join(bookings, place_info, "place_id", "left", hot["place_id"])
+    joined = skew_safe_join(joined, businesses, "business_id", "left", hot["business_id"])
+    joined = skew_safe_join(joined, offers, kind.offer_col, "left", hot[kind.offer_col])
     null_key = F.col("business_id").isNull() | F.col("place_id").isNull() | F.col(kind.offer_col).isNull()
     reason = (
         F.when(null_key, "null_key")
@@ -147,12 +147,17 @@ def day_gap(bookings: DataFrame, zone: str) -> DataFrame:
 
 
 def expired_bookings(bookings: DataFrame, deals: DataFrame) -> DataFrame:
-    """Per business and deal, bookings made after the deal had expired."""
+    """Per business and deal, bookings made after the deal had expired.
+
+    The row-level join spreads hot deals over several tasks, and the counts
+    combine on the map side before the final shuffle by (business, deal).
+    """
     expiry = deals.where(F.col("expire_at").isNotNull()).select(F.col("id").alias("deal_id"), "expire_at")
-    late = (
-        bookings.where(F.col("business_id").isNotNull() & F.col("deal_id").isNotNull())
-        .join(expiry, "deal_id", "inner")
-        .where(F.col("created_at") > F.col("expire_at") * 1000)
+    keyed = bookings.where(
+        F.col("business_id").isNotNull() & F.col("deal_id").isNotNull() & F.col("created_at").isNotNull()
+    ).select("business_id", "deal_id", "status", "created_at")
+    late = skew_safe_join(keyed, expiry, "deal_id", "inner").where(
+        F.col("created_at") > F.col("expire_at") * 1000
     )
     return late.groupBy("business_id", "deal_id").agg(
         F.count(F.lit(1)).alias("bookings"),

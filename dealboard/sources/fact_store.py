@@ -3,9 +3,11 @@
 Each period's facts live in their own ``created_at=<stamp>`` partition, so a
 reader of one stamp touches only that folder, and a refresh rewrites only the
 stamps it changes. Rewrites use dynamic partition overwrite: Spark writes the new
-files to a staging folder and swaps each changed partition in at job commit, so a
-reader never sees half a slice. A stamp whose new content is empty is cleared by
-an overwrite with no rows.
+files to a staging folder and, at job commit, replaces each changed partition
+folder by a delete and a rename. A reader sees the old slice or the new one
+(or, for the instant between that delete and rename, none), never half of
+either. A stamp whose new content is empty is cleared by an overwrite with no
+rows. A table format with transactions would close the remaining instant.
 
 Plain Parquet has no transactions, so one writer per store at a time is assumed.
 """
