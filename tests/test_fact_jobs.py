@@ -56,3 +56,28 @@ def test_store_jobs_match_reference(spark, duck, sample_dir):
         duck,
         fact_jobs.DEAL_STORE_AFTER_INCREMENTAL_REFRESH_SQL,
     )
+
+
+def test_bounded_backfill_replaces_only_the_range(spark, duck, sample_dir):
+    import tempfile
+
+    from dealboard.functions.periods import DAY, dates_between, stamp
+    from dealboard.sources.fact_store import FactStore
+
+    first, last = "2024-01-10", "2024-01-12"
+    stamps = ", ".join(str(stamp(d, DAY, "UTC")) for d in dates_between(first, last))
+    store_dir = tempfile.mkdtemp(prefix="bounded-") + "/facts"
+    store = FactStore(spark, store_dir, fact_jobs.DEAL_KIND.fact_schema)
+    from dealboard.sources.tables import Tables
+
+    store.seed(Tables(spark, sample_dir).stored_facts(fact_jobs.DEAL_KIND))
+    in_range = fact_jobs.deal_fact_backfill(spark, sample_dir, first=first, last=last, store_dir=store_dir)
+    fresh_sql = f"SELECT * FROM ({fact_jobs.DEAL_DAY_BACKFILL_SQL}) WHERE created_at IN ({stamps})"
+    assert_same_rows(in_range, duck, fresh_sql)
+    cols = ", ".join(fact_jobs.DEAL_KIND.fact_columns)
+    assert_same_rows(
+        store.read(),
+        duck,
+        f"SELECT {cols} FROM fact_deal_daily_report WHERE created_at NOT IN ({stamps}) "
+        f"UNION ALL SELECT {cols} FROM ({fresh_sql})",
+    )
