@@ -46,18 +46,18 @@ def keyed_bookings(bookings: DataFrame, kind: BookingKind) -> DataFrame:
     return bookings.where(cond)
 
 
-def user_measures(stamped: DataFrame, kind: BookingKind) -> DataFrame:
-    """Level 1: additive counts and ``any_done`` per key, stamp and user.
+def user_measures(stamped: DataFrame, kind: BookingKind, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Level 1: additive counts and ``any_done`` per key, stamp and user (and ``extra_keys``).
 
     ``stamped`` holds the counted bookings with non-NULL keys and a
     ``created_at`` column already replaced by the period stamp.
     """
-    return stamped.groupBy(*kind.key, "created_at", "user_id").agg(*_level1_measures(kind))
+    return stamped.groupBy(*kind.key, "created_at", "user_id", *extra_keys).agg(*_level1_measures(kind))
 
 
-def merge_user_measures(level1: DataFrame, kind: BookingKind) -> DataFrame:
+def merge_user_measures(level1: DataFrame, kind: BookingKind, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Combine level-1 rows of the same key, stamp and user (e.g. old state and a new batch)."""
-    return level1.groupBy(*kind.key, "created_at", "user_id").agg(
+    return level1.groupBy(*kind.key, "created_at", "user_id", *extra_keys).agg(
         *[F.sum(m).alias(m) for m in kind.additive_measures],
         F.max("any_done").alias("any_done"),
     )

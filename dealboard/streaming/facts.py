@@ -1,40 +1,66 @@
 """Fact tables kept current while bookings stream in, with exact distinct users.
 
 Spark cannot keep an exact distinct count in streaming state, so each
-micro-batch updates a *user-level state table* instead: per key, period stamp
-and user, the additive counts and whether the user completed a booking. These
-merge exactly across batches. For every period the batch touches:
-
-1. the batch's user-level rows are merged into the state's partitions of those
-   stamps, which are rewritten together with the batch id that produced them;
-2. the facts of those stamps are rebuilt from the state (a second grouping and
-   the province lookup) and rewritten in the fact store.
-
-Late bookings therefore change only their own period. A batch replayed after a
-failure finds its id already recorded in the state partitions it finished and
-skips them, so nothing is counted twice; step 2 is a pure function of the state.
+micro-batch updates a *user-level state table* instead: per key, local day,
+user and whether the booking fell in the day's uncounted last 999 ms, the
+additive counts and whether the user completed a booking. These merge exactly
+across batches. For every day a batch touches:
+
+1. the batch's user-level rows are merged into the state's partition of that
+   day, which is rewritten together with the batch id that produced it;
+2. the facts of the touched periods are rebuilt from the state and rewritten
+   in the fact store: a day from its own partition, a month from the
+   partitions of its days, read but not rewritten.
+
+State writes therefore grow with the days a batch touches, never with the
+month. Late bookings change only their own day and month. A batch replayed
+after a failure finds its id already recorded in the day partitions it
+finished and skips them, so nothing is counted twice; step 2 is a pure
+function of the state.
+
+Day-gap bookings (the last 999 ms of a day, for millisecond times) count in no
+day but in their month, unless the day ends the month; the flag keeps both
+rules exact.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from dealboard.operators.facts import attach_province, place_province_lookup, stamped_bookings
-from dealboard.operators.metrics import group_measures, merge_user_measures, user_measures
+from dealboard.functions.periods import (
+    DAY,
+    MONTH,
+    dates_between,
+    day_start_of_date,
+    epoch_seconds,
+    local_date,
+    month_first_day,
+    month_last_day,
+    stamp,
+    stamp_of_date,
+)
+from dealboard.operators.facts import attach_province, place_province_lookup
+from dealboard.operators.metrics import group_measures, keyed_bookings, merge_user_measures, user_measures
 from dealboard.schemas import BookingKind
 from dealboard.sources.fact_store import FactStore
 from dealboard.sources.tables import Tables
 from dealboard.streaming.ingest import booking_stream
 
+GAP = "in_gap"
+
 
 def state_schema(kind: BookingKind) -> StructType:
     longs = [*kind.key, "user_id", *kind.additive_measures]
     return StructType(
         [StructField(c, LongType(), True) for c in longs]
         + [
+            StructField(GAP, BooleanType(), True),
             StructField("any_done", BooleanType(), True),
             StructField("last_batch", LongType(), True),
             StructField("created_at", LongType(), True),
@@ -42,6 +68,23 @@ def state_schema(kind: BookingKind) -> StructType:
     )
 
 
+def day_tagged(bookings: DataFrame, kind: BookingKind, zone: str) -> DataFrame:
+    """Keyed bookings with ``created_at`` replaced by their local day's stamp and an ``in_gap`` flag."""
+    unit = kind.unit
+    t = F.col("created_at")
+    d = local_date(epoch_seconds(t, kind.millis), zone)
+    day_stamp = stamp_of_date(d, DAY, zone)
+    inside = t >= day_start_of_date(d, zone) * F.lit(unit)
+    return (
+        keyed_bookings(bookings.where(t.isNotNull()), kind)
+        .withColumn("_day_stamp", day_stamp)
+        .where(inside)
+        .withColumn(GAP, t > F.col("_day_stamp") * F.lit(unit))
+        .withColumn("created_at", F.col("_day_stamp"))
+        .drop("_day_stamp")
+    )
+
+
 class StreamingFacts:
     """Keeps a fact store of one booking kind and grain current from micro-batches."""
 
@@ -57,12 +100,14 @@ class StreamingFacts:
         self.store = FactStore(spark, store_path, kind.fact_schema)
         self.state = FactStore(spark, state_path, state_schema(kind), spread=("business_id", "user_id"))
 
+    def _level1(self, tagged: DataFrame) -> DataFrame:
+        """Per key, day, user and gap flag: the additive counts and ``any_done``."""
+        return user_measures(tagged, self.kind, extra_keys=(GAP,))
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         kind = self.kind
-        stamped = stamped_bookings(batch, kind, self.grain, self.zone)
         partial = self.state.materialize(
-            user_measures(stamped, kind)
-            .withColumn("last_batch", F.lit(batch_id).cast("long"))
+            self._level1(day_tagged(batch, kind, self.zone)).withColumn("last_batch", F.lit(batch_id).cast("long"))
         )
         touched = sorted(r[0] for r in partial.select("created_at").distinct().collect())
         if not touched:
@@ -77,23 +122,50 @@ class StreamingFacts:
         if pending:
             before = existing.where(F.col("created_at").isin(pending))
             if before.isEmpty():
-                # First rows for these periods: the batch's rows are the new state.
+                # First rows for these days: the batch's rows are the new state.
                 self.state.overwrite_stamps(partial, pending, materialized=True)
             else:
-                merged = merge_user_measures(
-                    before.unionByName(partial.where(F.col("created_at").isin(pending))), kind
-                ).withColumn("last_batch", F.lit(batch_id).cast("long"))
+                rows = before.unionByName(partial.where(F.col("created_at").isin(pending)))
+                merged = merge_user_measures(rows, kind, extra_keys=(GAP,)).withColumn(
+                    "last_batch", F.lit(batch_id).cast("long")
+                )
                 self.state.overwrite_stamps(merged, pending)
         self.rebuild(touched)
         self.state.release_staging()
         self.store.release_staging()
 
-    def rebuild(self, stamps: list[int]) -> None:
-        """Rewrite the facts of ``stamps`` from the user-level state."""
-        level1 = self.state.read_stamps(stamps)
+    def rebuild(self, day_stamps: list[int]) -> None:
+        """Rewrite the facts of the periods holding ``day_stamps`` from the user-level state."""
+        if self.grain == DAY:
+            level1 = self.state.read_stamps(day_stamps).where(~F.col(GAP))
+            period_stamps = day_stamps
+        else:
+            level1, period_stamps = self._month_rows(day_stamps)
         lookup = place_province_lookup(self.tables.places(), self.tables.provinces())
-        facts = attach_province(group_measures(level1, self.kind), lookup, self.kind)
-        self.store.overwrite_stamps(facts, stamps)
+        facts = attach_province(group_measures(merge_user_measures(level1, self.kind), self.kind), lookup, self.kind)
+        self.store.overwrite_stamps(facts, period_stamps)
+
+    def _month_rows(self, day_stamps: list[int]) -> tuple[DataFrame, list[int]]:
+        """State rows of every day of the touched months, stamped with their month's stamp.
+
+        The day-to-month mapping is a literal map of at most 31 entries per month.
+        """
+        tz = ZoneInfo(self.zone)
+        months = sorted({month_first_day(dt.datetime.fromtimestamp(s, tz).date()) for s in day_stamps})
+        to_month: dict[int, int] = {}
+        last_days: list[int] = []
+        for m in months:
+            month_stamp = stamp(m, MONTH, self.zone)
+            for d in dates_between(m, month_last_day(m)):
+                to_month[stamp(d, DAY, self.zone)] = month_stamp
+            last_days.append(stamp(month_last_day(m), DAY, self.zone))
+        mapping = F.create_map(*[F.lit(x) for pair in to_month.items() for x in pair])
+        rows = (
+            self.state.read_stamps(list(to_month))
+            .where(~(F.col(GAP) & F.col("created_at").isin(last_days)))
+            .withColumn("created_at", F.element_at(mapping, F.col("created_at")))
+        )
+        return rows, sorted(set(to_month.values()))
 
     def start(
         self,

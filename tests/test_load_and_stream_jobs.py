@@ -137,3 +137,23 @@ def test_streaming_ingest_restart_neither_loses_nor_repeats(spark, duck):
     )
     assert spark_rows(valid) == spark_rows(keyed)
     assert valid.count() + bad.count() == full.count()
+
+
+def test_monthly_streaming_facts_equal_batch_months_after_restarts(spark):
+    from dealboard.functions.periods import MONTH
+
+    small = tables_dir("sf0.001")
+    tables = Tables(spark, small)
+    root = tempfile.mkdtemp(prefix="stream-month-")
+    staging, landing = os.path.join(root, "staging"), os.path.join(root, "landing")
+    os.makedirs(staging)
+    os.makedirs(landing)
+    files = split_into_files(tables.path("dim_3_booked_deal"), staging, 4)
+    job = StreamingFacts(spark, tables, DEAL_KIND, MONTH, "Asia/Ho_Chi_Minh", f"{root}/facts", f"{root}/state")
+    checkpoint = f"{root}/checkpoint"
+    for step in (files[:1], files[1:3], files[3:]):
+        for f in step:
+            os.link(f, os.path.join(landing, os.path.basename(f)))
+        job.start(landing, checkpoint, max_files_per_trigger=1).awaitTermination()
+    expected = spark_rows(build_range_facts(tables, DEAL_KIND, None, None, MONTH, "Asia/Ho_Chi_Minh"))
+    assert spark_rows(job.store.read()) == expected
