@@ -27,6 +27,10 @@ from dealboard.session import shared_dir
 
 STAMP = "created_at"
 
+# Beyond this many periods a read lists the store and prunes partitions rather
+# than naming each folder in one glob.
+MAX_GLOB_STAMPS = 400
+
 
 class FactStore:
     """Rows laid out by ``created_at`` stamp under ``path``.
@@ -72,6 +76,9 @@ class FactStore:
         wanted = sorted({int(s) for s in stamps})
         if not wanted:
             return self.spark.createDataFrame([], self.schema)
+        if len(wanted) > MAX_GLOB_STAMPS:
+            # Very long lists: let partition pruning pick the folders instead.
+            return self.read().where(F.col(STAMP).isin(wanted))
         pattern = f"{self.path}/{STAMP}={{{','.join(str(s) for s in wanted)}}}"
         try:
             df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)

@@ -55,3 +55,15 @@ def test_stamp_reads_touch_only_that_partition(spark, sample_dir):
     location = [line for line in plan.splitlines() if line.startswith("Location")][0]
     assert f"created_at={s}" in location
     assert store.read_stamp(s).count() == tables.stored_facts(DEAL_KIND).where(f"created_at = {s}").count()
+
+
+def test_long_stamp_lists_read_the_same_rows(spark, sample_dir, monkeypatch):
+    from dealboard.sources import fact_store
+
+    tables = Tables(spark, sample_dir)
+    store = FactStore(spark, tempfile.mkdtemp(prefix="plan-") + "/facts", DEAL_KIND.fact_schema)
+    store.seed(tables.stored_facts(DEAL_KIND))
+    stamps = [r[0] for r in tables.stored_facts(DEAL_KIND).select("created_at").distinct().collect()][:10]
+    by_glob = sorted(store.read_stamps(stamps).collect())
+    monkeypatch.setattr(fact_store, "MAX_GLOB_STAMPS", 3)
+    assert sorted(store.read_stamps(stamps).collect()) == by_glob
