@@ -142,17 +142,21 @@ def to_json_documents(reports: DataFrame, kind: BookingKind) -> DataFrame:
 
 
 def detail_join(current: DataFrame, history: DataFrame, kind: BookingKind) -> DataFrame:
-    """Pair each current fact with every stored fact of the same offer and place."""
+    """Pair each current fact with every stored fact of the same offer and place.
+
+    An equi-join on (offer, place): a pair's history holds one row per stored
+    period and business, so the output is bounded by the store's periods.
+    """
+    measures = [*kind.additive_measures, "user_booked", "user_used"]
     h = history.select(
         F.col(kind.offer_col),
         F.col("place_id"),
         F.col("business_id").alias("history_business_id"),
         F.col("created_at").alias("history_created_at"),
-        *[F.col(m) for m in ("booked", "used", "user_booked", "user_used")],
+        *[F.col(m) for m in measures],
     )
     return current.select("business_id", "place_id", kind.offer_col).join(
         h, [kind.offer_col, "place_id"], "inner"
     ).select(
-        "business_id", "place_id", kind.offer_col, "history_business_id", "history_created_at",
-        "booked", "used", "user_booked", "user_used",
+        "business_id", "place_id", kind.offer_col, "history_business_id", "history_created_at", *measures
     )

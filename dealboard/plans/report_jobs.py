@@ -283,14 +283,26 @@ def reservation_offer_place_history(
     return history(spark, tables_dir, RESERVATION_KIND, reservation_deal_id, place_id)
 
 
+def detail_pairs(spark: SparkSession, tables_dir: str, kind: BookingKind, day: str, zone: str) -> DataFrame:
+    tables = Tables(spark, tables_dir)
+    stored = tables.stored_facts(kind)
+    current = stored.where(F.col("created_at") == F.lit(stamp(day, DAY, zone)))
+    return detail_join(current, stored, kind)
+
+
 def report_detail_join(
     spark: SparkSession, tables_dir: str, day: str = defaults.REPORT_DATE, zone: str = defaults.ZONE
 ) -> DataFrame:
     """Each stored deal fact of the day paired with all stored facts of its deal and place."""
-    tables = Tables(spark, tables_dir)
-    stored = tables.stored_facts(DEAL_KIND)
-    current = stored.where(F.col("created_at") == F.lit(stamp(day, DAY, zone)))
-    return detail_join(current, stored, DEAL_KIND)
+    return detail_pairs(spark, tables_dir, DEAL_KIND, day, zone)
+
+
+def reservation_report_detail_join(
+    spark: SparkSession, tables_dir: str, day: str = defaults.REPORT_DATE, zone: str = defaults.ZONE
+) -> DataFrame:
+    """Each stored reservation fact of the day paired with all stored facts of its reservation
+    deal and place, across days and businesses, with every measure of the history row."""
+    return detail_pairs(spark, tables_dir, RESERVATION_KIND, day, zone)
 
 
 def expired_deal_gate(
@@ -429,6 +441,16 @@ FROM fact_deal_daily_report c
 JOIN fact_deal_daily_report h ON h.deal_id = c.deal_id AND h.place_id = c.place_id
 WHERE c.created_at = {_S}
 """
+RESERVATION_REPORT_DETAIL_PAIRS_SQL = f"""
+SELECT c.business_id, c.place_id, c.deal_reservation_id, h.business_id AS history_business_id,
+       h.created_at AS history_created_at, h.booked, h.used, h.amount_of_pending,
+       h.amount_of_canceled, h.amount_of_rejected, h.amount_of_accepted, h.amount_of_completed,
+       h.user_booked, h.user_used
+FROM fact_reservation_daily_report c
+JOIN fact_reservation_daily_report h
+  ON h.deal_reservation_id = c.deal_reservation_id AND h.place_id = c.place_id
+WHERE c.created_at = {_S}
+"""
 BUSINESS_GATE_SQL = f"""
 SELECT CAST({defaults.BUSINESS_ID} AS BIGINT) AS business_id, COUNT(*) AS fact_rows,
        COUNT(*) FILTER (WHERE d.expire_at < {_S}) AS expired_rows,

@@ -21,6 +21,7 @@ from dealboard.plans import report_jobs as rj
         (rj.offer_place_history, rj.DEAL_PLACE_HISTORY_SQL),
         (rj.reservation_offer_place_history, rj.RESERVATION_PLACE_HISTORY_SQL),
         (rj.report_detail_join, rj.REPORT_DETAIL_PAIRS_SQL),
+        (rj.reservation_report_detail_join, rj.RESERVATION_REPORT_DETAIL_PAIRS_SQL),
         (rj.expired_deal_gate, rj.BUSINESS_GATE_SQL),
         (rj.expired_deal_gate_all, rj.ALL_BUSINESS_GATE_SQL),
         (rj.expired_deals, rj.EXPIRED_DEALS_SQL),
