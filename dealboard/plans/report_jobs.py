@@ -273,6 +273,27 @@ def offer_place_history(
     return history(spark, tables_dir, DEAL_KIND, deal_id, place_id)
 
 
+def monthly_offer_place_history(
+    spark: SparkSession,
+    tables_dir: str,
+    deal_id: int = defaults.DEAL_ID,
+    place_id: int = defaults.PLACE_ID,
+    zone: str = defaults.ZONE,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Every stored monthly fact of one deal at one place, any month or business, with names.
+
+    Without ``store_dir`` the monthly store is first filled with every month of
+    the booking log in one backfill job.
+    """
+    tables = Tables(spark, tables_dir)
+    store = monthly_store(spark, DEAL_KIND, store_dir)
+    if store_dir is None:
+        store.replace_range(build_range_facts(tables, DEAL_KIND, None, None, MONTH, zone), None, None)
+    facts = store.read().where((F.col("deal_id") == F.lit(deal_id)) & (F.col("place_id") == F.lit(place_id)))
+    return enrich(facts, tables, DEAL_KIND).orderBy(*report_order(DEAL_KIND))
+
+
 def reservation_offer_place_history(
     spark: SparkSession,
     tables_dir: str,
@@ -429,6 +450,11 @@ DEAL_PLACE_HISTORY_SQL = enriched_sql(
     f"AND place_id = {defaults.PLACE_ID}",
     DEAL_KIND,
 )
+MONTHLY_DEAL_PLACE_HISTORY_SQL = enriched_sql(
+    f"SELECT * FROM ({fact_jobs.deal_facts_sql(fact_jobs.counted_month_stamp_sql(1000))}) "
+    f"WHERE deal_id = {defaults.DEAL_ID} AND place_id = {defaults.PLACE_ID}",
+    DEAL_KIND,
+)
 RESERVATION_PLACE_HISTORY_SQL = enriched_sql(
     f"SELECT * FROM fact_reservation_daily_report WHERE deal_reservation_id = "
     f"{defaults.RESERVATION_DEAL_ID} AND place_id = {defaults.PLACE_ID}",

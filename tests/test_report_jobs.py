@@ -19,6 +19,7 @@ from dealboard.plans import report_jobs as rj
         (rj.enriched_fact_rows, rj.ENRICHED_DEAL_FACT_ROWS_SQL),
         (rj.enriched_reservation_fact_rows, rj.ENRICHED_RESERVATION_FACT_ROWS_SQL),
         (rj.offer_place_history, rj.DEAL_PLACE_HISTORY_SQL),
+        (rj.monthly_offer_place_history, rj.MONTHLY_DEAL_PLACE_HISTORY_SQL),
         (rj.reservation_offer_place_history, rj.RESERVATION_PLACE_HISTORY_SQL),
         (rj.report_detail_join, rj.REPORT_DETAIL_PAIRS_SQL),
         (rj.reservation_report_detail_join, rj.RESERVATION_REPORT_DETAIL_PAIRS_SQL),
