@@ -81,3 +81,28 @@ def test_bounded_backfill_replaces_only_the_range(spark, duck, sample_dir):
         f"SELECT {cols} FROM fact_deal_daily_report WHERE created_at NOT IN ({stamps}) "
         f"UNION ALL SELECT {cols} FROM ({fresh_sql})",
     )
+
+
+def test_refresh_restart_ignores_rows_left_by_a_stopped_run(spark, duck, sample_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from dealboard.functions.periods import DAY, stamp
+    from dealboard.sources.fact_store import FactStore
+    from dealboard.sources.tables import Tables
+
+    s = stamp(fact_jobs.defaults.REPORT_DATE, DAY, "UTC")
+    store_dir = tempfile.mkdtemp(prefix="restart-") + "/facts"
+    store = FactStore(spark, store_dir, fact_jobs.DEAL_KIND.fact_schema)
+    store.seed(Tables(spark, sample_dir).stored_facts(fact_jobs.DEAL_KIND))
+    # Made-up leftovers of an interrupted run: part of the day's new rows, written twice.
+    partial = fact_jobs.build_period_facts(Tables(spark, sample_dir), fact_jobs.DEAL_KIND, fact_jobs.defaults.REPORT_DATE)
+    leftovers = partial.where(F.col("business_id") % 2 == 0).withColumn("booked", F.col("booked") + 1)
+    store.append(leftovers)
+    store.append(leftovers)
+    assert store.read_stamp(s).count() > 0
+    first = fact_jobs.daily_fact_refresh_restart(spark, sample_dir, store_dir=store_dir)
+    assert_same_rows(first, duck, fact_jobs.DEAL_STORE_AFTER_DAY_REFRESH_SQL)
+    again = fact_jobs.daily_fact_refresh_restart(spark, sample_dir, store_dir=store_dir)
+    assert_same_rows(again, duck, fact_jobs.DEAL_STORE_AFTER_DAY_REFRESH_SQL)
