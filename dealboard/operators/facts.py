@@ -19,8 +19,12 @@ from dealboard.schemas import BookingKind
 from dealboard.sources.tables import Tables
 
 
-def place_province_lookup(places: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Each place with its province id and name, for places whose province exists."""
+def place_provinces(places: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Each place with its province id and name, for places whose province exists.
+
+    Dimension ids are unique, so the inner join keeps one row per place and no
+    de-duplication (and no extra shuffle) is needed.
+    """
     return (
         places.where(F.col("province_id").isNotNull())
         .join(
@@ -29,10 +33,14 @@ def place_province_lookup(places: DataFrame, provinces: DataFrame) -> DataFrame:
             "inner",
         )
         .select(F.col("id").alias("place_id"), "province_id", "province_name")
-        .distinct()
     )
 
 
+def place_province_lookup(places: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Distinct (place_id, province_id, province_name) for places whose province exists."""
+    return place_provinces(places, provinces).distinct()
+
+
 def attach_province(measures: DataFrame, lookup: DataFrame, kind: BookingKind) -> DataFrame:
     """Add the place's province and keep the fact columns; unknown places drop out."""
     return measures.join(lookup.select("place_id", "province_id"), "place_id", "inner").select(
@@ -87,7 +95,7 @@ def stamped_bookings(
 
 
 def facts_from_bookings(stamped: DataFrame, tables: Tables, kind: BookingKind) -> DataFrame:
-    lookup = place_province_lookup(tables.places(), tables.provinces())
+    lookup = place_provinces(tables.places(), tables.provinces())
     return attach_province(aggregate_measures(stamped, kind), lookup, kind)
 
 

@@ -45,7 +45,7 @@ from dealboard.functions.periods import (
     stamp,
     stamp_of_date,
 )
-from dealboard.operators.facts import attach_province, place_province_lookup
+from dealboard.operators.facts import attach_province, place_provinces
 from dealboard.operators.metrics import group_measures, keyed_bookings, merge_user_measures, user_measures
 from dealboard.schemas import BookingKind
 from dealboard.sources.fact_store import FactStore
@@ -141,7 +141,7 @@ class StreamingFacts:
             period_stamps = day_stamps
         else:
             level1, period_stamps = self._month_rows(day_stamps)
-        lookup = place_province_lookup(self.tables.places(), self.tables.provinces())
+        lookup = place_provinces(self.tables.places(), self.tables.provinces())
         facts = attach_province(group_measures(merge_user_measures(level1, self.kind), self.kind), lookup, self.kind)
         self.store.overwrite_stamps(facts, period_stamps)
 
