@@ -76,17 +76,27 @@ def read_quarantine(spark: SparkSession, out_dir: str, kind: BookingKind) -> Dat
 
 
 def publish_dimensions(
-    spark: SparkSession, source_dir: str, publish_dir: str, names: tuple[str, ...]
+    spark: SparkSession,
+    source_dir: str,
+    publish_dir: str,
+    names: tuple[str, ...],
+    database: str = "dealboard",
 ) -> DataFrame:
-    """Publish each dimension as a catalog table over ``publish_dir/<name>``, replacing the
-    previous copy, and return (table_name, row_count) of the published tables."""
+    """Publish each dimension as table ``<database>.<name>`` over ``publish_dir/<name>``,
+    replacing the previous copy, and return (table_name, row_count) of the published tables.
+
+    The tables live in their own database so they never shadow a caller's tables.
+    """
+    root = publish_dir.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     counts = []
     for name in names:
         schema = TABLE_SCHEMAS[name]
         df = read_declared(spark, f"{source_dir.rstrip('/')}/{name}.parquet", schema, name)
-        df.write.mode("overwrite").option("path", f"{publish_dir.rstrip('/')}/{name}").saveAsTable(name)
+        table = f"{database}.{name}"
+        df.write.mode("overwrite").option("path", f"{root}/{name}").saveAsTable(table)
         counts.append(
-            spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
             )
         )
