@@ -157,3 +157,19 @@ def test_monthly_streaming_facts_equal_batch_months_after_restarts(spark):
         job.start(landing, checkpoint, max_files_per_trigger=1).awaitTermination()
     expected = spark_rows(build_range_facts(tables, DEAL_KIND, None, None, MONTH, "Asia/Ho_Chi_Minh"))
     assert spark_rows(job.store.read()) == expected
+
+
+def test_daily_streaming_facts_in_a_daylight_saving_zone(spark):
+    small = tables_dir("sf0.001")
+    tables = Tables(spark, small)
+    root = tempfile.mkdtemp(prefix="stream-dst-")
+    staging, landing = os.path.join(root, "staging"), os.path.join(root, "landing")
+    os.makedirs(staging)
+    os.makedirs(landing)
+    files = split_into_files(tables.path("dim_3_booked_deal"), staging, 2)
+    job = StreamingFacts(spark, tables, DEAL_KIND, DAY, "Europe/Berlin", f"{root}/facts", f"{root}/state")
+    for f in files:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    job.start(landing, f"{root}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    expected = spark_rows(build_range_facts(tables, DEAL_KIND, None, None, DAY, "Europe/Berlin"))
+    assert spark_rows(job.store.read()) == expected
