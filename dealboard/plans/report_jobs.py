@@ -188,6 +188,19 @@ def reservation_report_json(
     return write_json_reports(reports, RESERVATION_KIND, folder)
 
 
+def monthly_report_json(
+    spark: SparkSession,
+    tables_dir: str,
+    month: str = defaults.REPORT_MONTH,
+    zone: str = defaults.ZONE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Deliver every business's monthly deal reports as JSON lines in a folder."""
+    reports = monthly_deal_report(spark, tables_dir, month, zone)
+    folder = work_dir(spark, "monthly-report-json", out_dir)
+    return write_json_reports(reports, DEAL_KIND, folder)
+
+
 def deal_report_backfill(
     spark: SparkSession,
     tables_dir: str,

@@ -76,3 +76,15 @@ def test_reservation_report_json_parses_back_to_reports(spark, sample_dir):
             assert list(place) == list(rj.RESERVATION_KIND.place_fields)
             nulls += sum(v is None for v in place.values())
     assert nulls > 0, "sample has NULL names, which must be written as null"
+
+
+def test_monthly_report_json_parses_back_to_reports(spark, sample_dir):
+    reports = {
+        (r["business_id"], r["deal_id"]): [p.asDict() for p in r["places"]]
+        for r in rj.monthly_deal_report(spark, sample_dir).collect()
+    }
+    docs = rj.monthly_report_json(spark, sample_dir).collect()
+    assert len(docs) == len(reports)
+    for d in docs:
+        parsed = json.loads(d["json"])
+        assert parsed["places"] == reports[(d["business_id"], d["deal_id"])]
