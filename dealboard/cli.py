@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")
+    parser.add_argument("--explain", action="store_true", help="print the formatted plan of the result")
     args = parser.parse_args(argv)
     params = {}
     for item in args.set:
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         params[name] = parse_value(value)
     spark = build_session(cluster=args.cluster)
     result = jobs[args.job](spark, args.tables, **params)
+    if args.explain:
+        result.explain("formatted")
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

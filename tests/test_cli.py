@@ -17,3 +17,10 @@ def test_cli_runs_a_job_with_parameters(spark):
     written = spark.read.parquet(out)
     assert written.columns == ["deal_id", "title", "expire_at"]
     assert written.where("expire_at >= 1705708799").count() == 0
+
+
+def test_cli_prints_the_plan_on_request(spark, capsys):
+    main(["expired_deals", "--tables", tables_dir("sf0.001"), "--explain", "--show", "1"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out
+    assert "PushedFilters" in out
