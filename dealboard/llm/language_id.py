@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealboard.llm.batches import by_size
+
 UNDETERMINED = "und"
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def train(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
                 total = totals.setdefault(lang, np.zeros(1 << bits, dtype=np.int64))
@@ -167,7 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_column
     )
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             names, scores = predict_batch(shared.value, batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch["kept"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
@@ -197,11 +199,10 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """
     model = train(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text).to_pylist()
+        for batch in by_size(batches, "text"):
+            texts = batch["text"].to_pylist()
             if shared.value.languages:
                 names, scores = predict_batch(shared.value, texts)
                 kept = [n != UNDETERMINED and s >= min_score for n, s in zip(names, scores)]

@@ -34,7 +34,7 @@ class MergeTokenizer:
     """Encodes and decodes like the library does for a merge-type model with byte fallback."""
 
     #: Parts kept in the cache, and the longest part that is kept.
-    CACHE_PARTS, CACHE_CHARS = 400_000, 64
+    CACHE_PARTS, CACHE_CHARS = 200_000, 64
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
