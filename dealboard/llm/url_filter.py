@@ -40,6 +40,10 @@ hot-sex-cams.test/live
 www.porn-hub-free.test/videos
 adult-x-dating.test/join
 escort-adult.test/city/paris
+blog.adult-stories.test/en/12.html
+www.adult-chat.test/fr/room/3
+blog.casino-tricks.test/de/roulette
+blog.diet-pills.test/en/offer
 ads-track.test/click?id=9
 click-tracker.test/pixel.gif
 m.ad-server.test/banner/300
@@ -167,7 +171,7 @@ def train(blocked: str = BLOCKED_URLS, allowed: str = ALLOWED_URLS, steps: int =
     return weights
 
 
-def judge_urls(urls: DataFrame, keep: list[str], url_column: str = "url", threshold: float = 0.5) -> DataFrame:
+def judge_urls(urls: DataFrame, keep: list[str], url_column: str = "url", threshold: float = 0.4) -> DataFrame:
     """The ``keep`` columns of every row with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     The longest fitting rule decides. Where none fits, ``score``, the classifier's probability
