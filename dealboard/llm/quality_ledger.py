@@ -51,7 +51,7 @@ BASE_POLICY = Policy("base-1", ("too_few_words", "repeated_windows"))
 DEFAULT_POLICY = Policy("full-1", tuple(RULES))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, even where Spark inlines the expression.
 
     Filters on derived columns are pushed down by copying their expressions; binding the
@@ -90,7 +90,7 @@ def _repeat_words(words: Column) -> Column:
         F.lit(0).cast("long"),
         lambda total, step: total + step,
     )
-    return F.when(F.size(words) > 3, _let(_let(windows, repeated), covered)).otherwise(F.lit(0).cast("long"))
+    return F.when(F.size(words) > 3, let(let(windows, repeated), covered)).otherwise(F.lit(0).cast("long"))
 
 
 def _measures(text: Column) -> Column:
@@ -105,7 +105,7 @@ def _measures(text: Column) -> Column:
     )
     words = F.array_remove(F.split(text, WORD_BREAKS), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\t-\\r]"))
-    return _let(words, lambda w: _let(lines, lambda x: counts(w, x)))
+    return let(words, lambda w: let(lines, lambda x: counts(w, x)))
 
 
 def _failures(measures: Column) -> Column:
@@ -121,7 +121,7 @@ def ledger_entry(text: Column) -> Column:
     The whole text is read; null counts as empty. Lines count only if they hold a word; a
     line is a duplicate if it equals an earlier one exactly.
     """
-    return _let(
+    return let(
         _measures(F.coalesce(text, F.lit(""))),
         lambda m: F.struct(*(m[name].alias(name) for name in MEASURES), _failures(m).alias("failures")),
     )
