@@ -1,6 +1,6 @@
 """Language-model scores from a probabilistic suffix tree over classes of words.
 
-Words are classed by their endings. The tree keeps contexts of up to three classes. A
+Words are classed by their endings. The tree keeps contexts of up to two classes. A
 context stays if the next classes differ enough from those after its own suffix; rare
 contexts are not considered, which bounds the tree's size whatever the corpus. A word's
 probability is that of its class, after the longest kept suffix of what came before, times
@@ -30,12 +30,12 @@ from dealboard.llm.batches import by_size
 from dealboard.llm.language_id import in_fold
 from dealboard.session import new_run_dir
 
-DEPTH = 3
-CLASS_BITS = 8
+DEPTH = 2
+CLASS_BITS = 6
 CLASSES = 1 << CLASS_BITS
 END_WORD = b"\xff"  # never part of UTF-8: follows the last word of a text
 END = CLASSES - 1  # its class, which also stands before a text's start
-ENDING_BYTES = 3
+ENDING_BYTES = 2
 BLOCK_BYTES = 8 << 20
 ENTRIES_PER_ROW = 100_000
 TEXTS_AT_ONCE = 200
@@ -47,7 +47,7 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 def word_key(word: bytes) -> int:
-    """A signed 64-bit number for a word: 56 bits of its hash and, in the lowest 8, its class."""
+    """A signed 64-bit number for a word: its hash with its class in the lowest bits."""
     kind = END if word == END_WORD else zlib.crc32(word[-ENDING_BYTES:]) % END
     return ((xxhash.xxh64_intdigest(word) & -CLASSES | kind) ^ 1 << 63) - (1 << 63)
 
@@ -93,11 +93,12 @@ BLOCKS = "block long, id long, held_out boolean, text binary, kind string, keys
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with their block's number, followed by the block's words and the tree's counts.
+    """Texts with their block's number, followed by the block's words, and at last the tree's counts.
 
     Words are listed for all texts; only those outside the held-out fold are counted.
     """
     part = TaskContext.get().partitionId() << 32
+    after = np.zeros(CLASSES ** (DEPTH + 1), dtype=np.int64)
     for number, batch in enumerate(by_size(batches, "text", BLOCK_BYTES)):
         held_out = batch["held_out"].to_pylist()
         words = [split_words(text.as_py()) for text in batch["text"]]
@@ -110,10 +111,9 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if trained:
             found, starts = _lookup(trained, keys, np.int64)
             classes = found & END
-            yield from _entries(
-                part + number, "context",
-                *np.unique(_contexts(classes, starts) << CLASS_BITS | classes, return_counts=True),
-            )
+            after += np.bincount(_contexts(classes, starts) << CLASS_BITS | classes, minlength=len(after))
+    seen = np.flatnonzero(after)
+    yield from _entries(part, "context", seen, after[seen])
 
 
 def _lookup(words: list[list[bytes]], values: dict[bytes, int], dtype: type) -> tuple[np.ndarray, np.ndarray]:
