@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ CLASSES = 1 << CLASS_BITS
 END_WORD = b"\xff"  # never part of UTF-8: follows the last word of a text
 END = CLASSES - 1  # its class, which also stands before a text's start
 ENDING_BYTES = 2
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 ENTRIES_PER_ROW = 100_000
 TEXTS_AT_ONCE = 200
 
@@ -100,22 +101,28 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId() << 32
     after = np.zeros(CLASSES ** (DEPTH + 1), dtype=np.int64)
     for number, batch in enumerate(by_size(batches, "text", BLOCK_BYTES)):
-        held_out = batch["held_out"].to_pylist()
-        words = [split_words(text.as_py()) for text in batch["text"]]
-        keys = {word: word_key(word) for word in {END_WORD}.union(*words)}
-        trained = [own for held, own in zip(held_out, words) if not held]
-        counts = Counter(chain.from_iterable(trained))
+        keys, counts = {END_WORD: word_key(END_WORD)}, Counter()
+        trained = batch.filter(pc.invert(batch["held_out"]))["text"]
+        for texts in _groups(batch["text"]):
+            keys.update((word, word_key(word)) for word in set().union(*texts).difference(keys))
+        for texts in _groups(trained):
+            counts.update(chain.from_iterable(texts))
+            found, starts = _lookup(texts, keys, np.int64)
+            classes = found & END
+            after += np.bincount(_contexts(classes, starts) << CLASS_BITS | classes, minlength=len(after))
         counts[END_WORD] = len(trained)
         yield _rows(part + number, batch, "text", [], [])
         yield from _entries(part + number, "word", np.array([*keys.values()]), np.array([counts[word] for word in keys]))
-        if trained:
-            found, starts = _lookup(trained, keys, np.int64)
-            classes = found & END
-            after += np.bincount(_contexts(classes, starts) << CLASS_BITS | classes, minlength=len(after))
     seen = np.flatnonzero(after)
     yield from _entries(part, "context", seen, after[seen])
 
 
+def _groups(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[list[bytes]]]:
+    """The words of a few texts at a time; those of a whole block would take much memory."""
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        yield [split_words(text.as_py()) for text in texts[first : first + TEXTS_AT_ONCE]]
+
+
 def _lookup(words: list[list[bytes]], values: dict[bytes, int], dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The value of each word, with an end after each text, and where each text starts."""
     starts = np.cumsum([0, *(len(own) + 1 for own in words)])
@@ -207,7 +214,7 @@ def score_texts(docs: DataFrame, id_column: str, held_out: Column) -> DataFrame:
     rows = docs.select(
         F.col(id_column).cast("long").alias("id"), held_out.alias("held_out"), F.col("text").cast("binary").alias("text")
     )
-    rows.mapInArrow(_cut_blocks, BLOCKS).write.partitionBy("kind").parquet(path)
+    rows.mapInArrow(_cut_blocks, BLOCKS).write.partitionBy("kind").option("compression", "zstd").parquet(path)
     staged = lambda kind: spark.read.schema(BLOCKS).parquet(path).where(F.col("kind") == kind)
     entries = lambda kind: staged(kind).select("block", F.inline(F.arrays_zip("keys", "counts")))
 
@@ -224,11 +231,12 @@ def score_texts(docs: DataFrame, id_column: str, held_out: Column) -> DataFrame:
 
     def score(texts: pa.Table, uses: pa.Table) -> pa.Table:
         known = dict(zip(uses["word"].to_pylist(), uses["uses"].to_pylist()))
-        split = [split_words(text.as_py()) for text in texts["text"]]
-        keys = {word: word_key(word) for word in {END_WORD}.union(*split)}
+        keys = {END_WORD: word_key(END_WORD)}
+        for words in _groups(texts["text"]):
+            keys.update((word, word_key(word)) for word in set().union(*words).difference(keys))
         results = []
-        for first in range(0, len(split), TEXTS_AT_ONCE):
-            found, starts = _lookup(split[first : first + TEXTS_AT_ONCE], keys, np.int64)
+        for words in _groups(texts["text"]):
+            found, starts = _lookup(words, keys, np.int64)
             classes = found & END
             n = np.fromiter(map(known.__getitem__, found.tolist()), dtype=np.float64, count=len(found))
             by_word = np.log((n + 0.5) / (total + 0.5 * (kinds.sum() + 1)))
@@ -243,7 +251,7 @@ def score_texts(docs: DataFrame, id_column: str, held_out: Column) -> DataFrame:
         )
 
     texts = staged("text").select("block", "id", "held_out", "text")
-    back = words.join(counts, "word").select("block", "word", "uses")
+    back = words.select("block", "word").join(counts, "word").select("block", "word", "uses")
     scored = texts.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(score, SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
