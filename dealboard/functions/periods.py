@@ -52,7 +52,7 @@ def local_epoch(day: dt.date, hour: int, minute: int, second: int, zone: str) ->
 def day_bounds(day: dt.date | str, zone: str = "UTC") -> tuple[int, int]:
     """(first second, last second) of a local day."""
     d = as_date(day)
-    return local_epoch(d, 0, 0, 0, zone), local_epoch(d, 23, 59, 59, zone)
+    return local_epoch(d, 0, 0, 0, zone), local_epoch(d + dt.timedelta(days=1), 0, 0, 0, zone) - 1
 
 
 def month_first_day(day: dt.date | str) -> dt.date:
@@ -69,7 +69,7 @@ def month_bounds(day: dt.date | str, zone: str = "UTC") -> tuple[int, int]:
     """(first second, last second) of the local month holding ``day``."""
     return (
         local_epoch(month_first_day(day), 0, 0, 0, zone),
-        local_epoch(month_last_day(day), 23, 59, 59, zone),
+        day_bounds(month_last_day(day), zone)[1],
     )
 
 
@@ -120,6 +120,7 @@ def _offset_at(tz: ZoneInfo, instant: int) -> int:
 
 _SCAN_FROM = int(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc).timestamp())
 _SCAN_TO = int(dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+_NEVER = 1 << 60
 _SCAN_STEP = 7 * SECONDS_PER_DAY
 
 
@@ -147,6 +148,9 @@ def offset_tail(zone: str) -> OffsetTail:
             hi = mid
         else:
             lo = mid
+    if hi > _SCAN_TO - 2 * 366 * SECONDS_PER_DAY:
+        # The clocks still change every year: no span is the last one.
+        return OffsetTail(_NEVER, off, _offset_at(tz, lo))
     return OffsetTail(hi, off, _offset_at(tz, lo))
 
 
@@ -199,9 +203,9 @@ def day_start_of_date(date_col: Column, zone: str) -> Column:
 def stamp_of_date(date_col: Column, grain: str, zone: str) -> Column:
     """The stamp of the period of ``grain`` holding each local date."""
     if grain == DAY:
-        return local_time_of_date(date_col, SECONDS_PER_DAY - 1, zone)
+        return day_start_of_date(F.date_add(date_col, 1), zone) - 1
     if grain == MONTH:
-        return local_time_of_date(F.last_day(date_col), SECONDS_PER_DAY - 1, zone)
+        return day_start_of_date(F.date_add(F.last_day(date_col), 1), zone) - 1
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 

@@ -13,10 +13,12 @@ from dealboard.functions.periods import (
     MONTH,
     counted_stamp,
     dates_between,
+    local_date,
     month_first_day,
     month_last_day,
     period_bounds,
     stamp,
+    stamp_of_date,
 )
 from dealboard.operators import checks
 from dealboard.operators.facts import (
@@ -43,6 +45,8 @@ def approx_users(col: str = "user_id"):
 
 
 def stored_in_range(stored: DataFrame, first, last, zone: str) -> DataFrame:
+    own_stamp = stamp_of_date(local_date(F.col("created_at"), zone), DAY, zone)
+    stored = stored.where(F.col("created_at") == own_stamp)
     if first is None and last is None:
         return stored
     if first is None or last is None:

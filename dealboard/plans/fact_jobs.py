@@ -110,8 +110,8 @@ def backfill(
         spark, tables, kind, store_dir
     )
     lo, hi = range_bounds(first, last, grain, zone)
-    store.replace_range(build_range_facts(tables, kind, first, last, grain, zone), lo, hi)
-    return store.read_range(lo, hi)
+    built = store.replace_range(build_range_facts(tables, kind, first, last, grain, zone), lo, hi)
+    return store.read_stamps(built)
 
 
 def deal_fact_backfill(

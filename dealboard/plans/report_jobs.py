@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealboard.functions.periods import DAY, MONTH, period_bounds, stamp
 from dealboard.operators.facts import build_period_facts, build_range_facts
@@ -23,6 +24,7 @@ from dealboard.operators.reports import (
 from dealboard.plans import defaults, fact_jobs
 from dealboard.plans.common import daily_store, monthly_store, work_dir
 from dealboard.schemas import DEAL_KIND, RESERVATION_KIND, BookingKind
+from dealboard.sources.fact_store import FactStore
 from dealboard.sources.tables import Tables
 
 
@@ -201,6 +203,13 @@ def monthly_report_json(
     return write_json_reports(reports, DEAL_KIND, folder)
 
 
+DEAL_ARCHIVE = (
+    "business_id bigint, deal_id bigint, places array<struct<place_id:bigint,booked:bigint,"
+    "used:bigint,user_booked:bigint,user_used:bigint,province_name:string,deal_title:string,"
+    "place_name:string,business_name:string>>, created_at bigint"
+)
+
+
 def deal_report_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -211,27 +220,17 @@ def deal_report_backfill(
 ) -> DataFrame:
     """Rebuild the archive of nested daily deal reports for every day of a range in one job.
 
-    The archive is laid out by day stamp; a rerun replaces the range's days.
-    With no range every day of the booking log is rebuilt.
+    The archive is laid out by day stamp; a rerun replaces the range's days and clears those
+    that have become empty. With an open range, every day that has reports is rebuilt.
     """
     tables = Tables(spark, tables_dir)
     facts = build_range_facts(tables, DEAL_KIND, first, last, DAY, zone)
     reports = nest(enrich(facts, tables, DEAL_KIND), DEAL_KIND, ("created_at",))
     folder = work_dir(spark, "deal-report-archive", out_dir)
-    writer = reports.repartitionByRange("created_at", "business_id").write.mode("overwrite").partitionBy("created_at")
-    if first is not None or last is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder)
-    archive = spark.read.schema(
-        "business_id bigint, deal_id bigint, places array<struct<place_id:bigint,booked:bigint,"
-        "used:bigint,user_booked:bigint,user_used:bigint,province_name:string,deal_title:string,"
-        "place_name:string,business_name:string>>, created_at bigint"
-    ).parquet(folder)
-    if first is not None:
-        archive = archive.where(F.col("created_at") >= F.lit(period_bounds(first, DAY, zone)[1]))
-    if last is not None:
-        archive = archive.where(F.col("created_at") <= F.lit(period_bounds(last, DAY, zone)[1]))
-    return archive.select("business_id", "deal_id", "created_at", "places")
+    archive = FactStore(spark, folder, StructType.fromDDL(DEAL_ARCHIVE))
+    lo, hi = (None if day is None else period_bounds(day, DAY, zone)[1] for day in (first, last))
+    built = archive.replace_range(reports, lo, hi)
+    return archive.read_stamps(built).select("business_id", "deal_id", "created_at", "places")
 
 
 def enriched_rows(

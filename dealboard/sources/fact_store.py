@@ -27,10 +27,6 @@ from dealboard.session import shared_dir
 
 STAMP = "created_at"
 
-# Beyond this many periods a read lists the store and prunes partitions rather
-# than naming each folder in one glob.
-MAX_GLOB_STAMPS = 400
-
 
 class FactStore:
     """Rows laid out by ``created_at`` stamp under ``path``.
@@ -69,16 +65,11 @@ class FactStore:
     def read_stamps(self, stamps: Iterable[int]) -> DataFrame:
         """The rows of the given periods, reading only their folders.
 
-        One glob names the wanted partition folders, so the store is never listed
-        as a whole, which matters once it holds years of daily partitions.
-        Periods without a folder contribute no rows.
+        One pattern names all of them. Periods without a folder contribute no rows.
         """
         wanted = sorted({int(s) for s in stamps})
         if not wanted:
             return self.spark.createDataFrame([], self.schema)
-        if len(wanted) > MAX_GLOB_STAMPS:
-            # Very long lists: let partition pruning pick the folders instead.
-            return self.read().where(F.col(STAMP).isin(wanted))
         pattern = f"{self.path}/{STAMP}={{{','.join(str(s) for s in wanted)}}}"
         try:
             df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
@@ -196,22 +187,25 @@ class FactStore:
             self.overwrite_stamps(kept.unionByName(fresh), [stamp])
         self.release_staging()
 
-    def replace_range(self, new_rows: DataFrame, lo: int | None, hi: int | None) -> None:
-        """Overwrite every stamp in [lo, hi] with ``new_rows``; stored stamps of the range that
-        get no new rows are cleared and stamps outside the range stay untouched."""
+    def replace_range(self, new_rows: DataFrame, lo: int | None, hi: int | None) -> list[int]:
+        """Overwrite the stamps in [lo, hi] with ``new_rows`` and return the stamps replaced.
+
+        Between two given bounds, stored stamps that get no new rows are cleared. With an open
+        side only stamps that have new rows are replaced, so facts older than the bookings stay.
+        """
         fresh = new_rows.select(*self.columns)
-        if lo is None and hi is None:
-            self.seed(fresh)
-            return
         if lo is not None:
             fresh = fresh.where(F.col(STAMP) >= F.lit(lo))
         if hi is not None:
             fresh = fresh.where(F.col(STAMP) <= F.lit(hi))
         fresh = self.materialize(fresh)
-        stored = self.read_range(lo, hi).select(STAMP)
-        stamps = [r[0] for r in stored.union(fresh.select(STAMP)).distinct().collect()]
+        replaced = fresh.select(STAMP)
+        if lo is not None and hi is not None:
+            replaced = replaced.union(self.read_range(lo, hi).select(STAMP))
+        stamps = [r[0] for r in replaced.distinct().collect()]
         self.overwrite_stamps(fresh, stamps, materialized=True)
         self.release_staging()
+        return stamps
 
     def merge_slices(self, new_rows: DataFrame, touched: DataFrame) -> None:
         """Replace the (business_id, created_at) slices listed in ``touched`` with ``new_rows``.

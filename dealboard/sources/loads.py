@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -43,8 +44,8 @@ def tag_outcome(rows: DataFrame, kind: BookingKind) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, schema, where: str) -> DataFrame:
-    """Read Parquet under a declared schema, failing if a column is stored with another type."""
-    check_schema(spark.read.parquet(path).schema, schema, where)
+    """Read Parquet under a declared schema, failing if any file stores a column with another type."""
+    check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, where)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -56,6 +57,16 @@ def quarantine_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/outcome={QUARANTINED}"
 
 
+def read_outcome(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of one outcome; none if no row of the load had it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_bookings(spark: SparkSession, source: str, kind: BookingKind, out_dir: str) -> DataFrame:
     """Load raw booking files into ``out_dir``; return the booking table as written."""
     raw = read_declared(spark, source, kind.booking_schema, source)
@@ -66,13 +77,13 @@ def load_bookings(spark: SparkSession, source: str, kind: BookingKind, out_dir:
 def read_bookings(spark: SparkSession, out_dir: str, kind: BookingKind) -> DataFrame:
     """The valid rows of a load, with the declared columns only."""
     cols = [f.name for f in kind.booking_schema.fields]
-    return spark.read.schema(kind.booking_schema).parquet(booking_table_path(out_dir)).select(*cols)
+    return read_outcome(spark, booking_table_path(out_dir), kind.booking_schema).select(*cols)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, kind: BookingKind) -> DataFrame:
     cols = [f.name for f in kind.booking_schema.fields]
     schema = StructType([*kind.booking_schema.fields, StructField("null_columns", StringType(), True)])
-    return spark.read.schema(schema).parquet(quarantine_path(out_dir)).select(*cols, "null_columns")
+    return read_outcome(spark, quarantine_path(out_dir), schema).select(*cols, "null_columns")
 
 
 def publish_dimensions(

@@ -57,7 +57,8 @@ def test_local_dates_do_not_depend_on_the_session_zone(spark):
 def test_fixed_offset_span_matches_spark_conversions(spark, zone):
     """Inside a zone's last fixed-offset span the arithmetic equals Spark's own conversion."""
     tail = P.offset_tail(zone)
-    start = tail.since if tail.since is not None else 0
+    # Where clocks change every year there is no such span, and any instant will do.
+    start = tail.since if tail.since is not None and tail.since < 4_000_000_000 else 100_000
     instants = [start + k for k in (-90000, -3601, -1, 0, 1, 3600, 86399, 86400 * 400 + 7)]
     instants += [0, 1705708799, 1705708800, 1714496397]
     df = spark.createDataFrame([(i,) for i in instants], "s long")
@@ -67,11 +68,23 @@ def test_fixed_offset_span_matches_spark_conversions(spark, zone):
         ).cast("int")
     )
     d = P.local_date(F.col("s"), zone)
-    slow_stamp = F.unix_seconds(
-        F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(d).cast("long") * 86400 + 86399), F.lit(zone))
-    )
+    next_day = F.timestamp_seconds((F.unix_date(d).cast("long") + 1) * 86400)
+    slow_stamp = F.unix_seconds(F.to_utc_timestamp(next_day, F.lit(zone))) - 1
     rows = df.select(d.alias("fast"), slow_date.alias("slow"), P.stamp_of_date(d, P.DAY, zone).alias("fs"),
                      slow_stamp.alias("ss")).collect()
     for r in rows:
         assert r["fast"] == r["slow"]
         assert r["fs"] == r["ss"]
+
+
+def test_repeated_hour_before_midnight_counts_in_its_day(spark):
+    first, last = P.day_bounds("2024-10-26", "Asia/Beirut")
+    assert last - first + 1 == 25 * 3600
+    row = spark.range(1).select(P.stamp_of_date(F.lit("2024-10-26").cast("date"), P.DAY, "Asia/Beirut").alias("s")).first()
+    assert row.s == last
+
+
+def test_clock_changes_go_on_after_the_year_2100(spark):
+    instant = int(dt.datetime(2101, 7, 1, 22, 30, tzinfo=dt.timezone.utc).timestamp())
+    row = spark.range(1).select(P.local_date(F.lit(instant).cast("long"), "Europe/Berlin").alias("d")).first()
+    assert row.d == dt.date(2101, 7, 2)

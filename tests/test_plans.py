@@ -7,6 +7,7 @@ import tempfile
 from dealboard.functions.periods import DAY, MONTH, stamp
 from dealboard.operators.facts import build_period_facts, build_range_facts
 from dealboard.operators.reports import enrich, nest
+from dealboard.plans.fact_jobs import deal_fact_backfill
 from dealboard.schemas import DEAL_KIND, RESERVATION_KIND
 from dealboard.sources.fact_store import FactStore
 from dealboard.sources.tables import Tables
@@ -57,13 +58,19 @@ def test_stamp_reads_touch_only_that_partition(spark, sample_dir):
     assert store.read_stamp(s).count() == tables.stored_facts(DEAL_KIND).where(f"created_at = {s}").count()
 
 
-def test_long_stamp_lists_read_the_same_rows(spark, sample_dir, monkeypatch):
-    from dealboard.sources import fact_store
-
+def test_long_stamp_lists_read_the_same_rows(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     store = FactStore(spark, tempfile.mkdtemp(prefix="plan-") + "/facts", DEAL_KIND.fact_schema)
     store.seed(tables.stored_facts(DEAL_KIND))
     stamps = [r[0] for r in tables.stored_facts(DEAL_KIND).select("created_at").distinct().collect()][:10]
-    by_glob = sorted(store.read_stamps(stamps).collect())
-    monkeypatch.setattr(fact_store, "MAX_GLOB_STAMPS", 3)
-    assert sorted(store.read_stamps(stamps).collect()) == by_glob
+    few = sorted(store.read_stamps(stamps).collect())
+    assert few and sorted(store.read_stamps([*stamps, *range(3000)]).collect()) == few
+
+
+def test_open_backfill_keeps_facts_older_than_the_bookings(spark, sample_dir):
+    store_dir = tempfile.mkdtemp(prefix="plan-") + "/facts"
+    store = FactStore(spark, store_dir, DEAL_KIND.fact_schema)
+    old = Tables(spark, sample_dir).stored_facts(DEAL_KIND).where("created_at < 1704067199")
+    store.seed(old)
+    deal_fact_backfill(spark, sample_dir, store_dir=store_dir)
+    assert store.read().where("created_at < 1704067199 AND created_at > 100000000").count() == old.count() > 0
