@@ -7,7 +7,12 @@ files to a staging folder and, at job commit, replaces each changed partition
 folder by a delete and a rename. A reader sees the old slice or the new one
 (or, for the instant between that delete and rename, none), never half of
 either. A stamp whose new content is empty is cleared by an overwrite with no
-rows. A table format with transactions would close the remaining instant.
+rows.
+
+A run may stop in that instant. So new content that may hold stored rows is first
+copied to the store's ``_pending`` folder, with a list of its stamps. Every write
+begins with ``recover``, which finishes such a commit; a reader that finds a day
+missing after a stop can call it too.
 
 Plain Parquet has no transactions, so one writer per store at a time is assumed.
 """
@@ -19,13 +24,18 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealboard.session import shared_dir
 
 STAMP = "created_at"
+PENDING = "_pending"
+
+
+def is_missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
 
 
 class FactStore:
@@ -54,7 +64,7 @@ class FactStore:
         try:
             return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not is_missing_path(err):
                 raise
             return self.spark.createDataFrame([], self.schema)
 
@@ -74,7 +84,7 @@ class FactStore:
         try:
             df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not is_missing_path(err):
                 raise
             return self.spark.createDataFrame([], self.schema)
         return df.select(*self.columns)
@@ -102,6 +112,7 @@ class FactStore:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without removing or merging anything."""
+        self.recover()
         rows.select(*self.columns).repartitionByRange(STAMP, *self.spread).write.mode("append").partitionBy(
             STAMP
         ).parquet(self.path)
@@ -121,13 +132,12 @@ class FactStore:
     def release_staging(self) -> None:
         """Delete the staging tables this store wrote, once no plan reads them any more."""
         staged, self._staged = self._staged, []
-        jvm = getattr(self.spark, "_jvm", None)
-        if jvm is None or not staged:
-            return
-        conf = self.spark._jsc.hadoopConfiguration()
         for folder in staged:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(conf).delete(path, True)
+            self._delete(folder)
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def overwrite_stamps(
         self, rows: DataFrame, stamps: Iterable[int] | None = None, materialized: bool = False
@@ -136,14 +146,51 @@ class FactStore:
 
         Rows whose stamp is not listed are ignored; with ``stamps`` omitted the
         stamps of ``rows`` are used. Listed stamps that get no rows are cleared.
-        Pass ``materialized`` when ``rows`` already come from ``materialize``.
+        Pass ``materialized`` when ``rows`` already come from ``materialize`` and hold
+        nothing read from this store: a rerun can then make them again after a stop.
         """
-        if not materialized:
-            rows = self.materialize(rows)
+        if materialized:
+            self._swap_in(rows, stamps)
+            return
+        commit = uuid.uuid4().hex
+        folder = f"{self.path}/{PENDING}/{commit}"
+        rows.select(*self.columns).write.parquet(f"{folder}/rows")
+        rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+        if stamps is None:
+            stamps = [r[0] for r in rows.select(STAMP).distinct().collect()]
+        listed = [(commit, int(s)) for s in set(stamps)]
+        self.spark.createDataFrame(listed, "commit string, stamp long").coalesce(1).write.parquet(f"{folder}/stamps")
+        self._swap_in(rows, [s for _, s in listed])
+        # The list goes first: without it, the copy is no longer a commit to finish.
+        self._delete(f"{folder}/stamps")
+        self._staged.append(folder)
+
+    def recover(self) -> None:
+        """Finish the commits of runs that stopped before all their partitions were in place."""
+        begun = self._pending("stamps", "commit string, stamp long")
+        if not begun:
+            return
+        finished = {r["commit"] for r in self._pending("finished", "commit string")}
+        for commit in {r["commit"] for r in begun} - finished:
+            folder = f"{self.path}/{PENDING}/{commit}"
+            rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+            self._swap_in(rows, [r["stamp"] for r in begun if r["commit"] == commit])
+            done = self.spark.createDataFrame([(commit,)], "commit string")
+            done.coalesce(1).write.mode("append").parquet(f"{folder}/finished")
+
+    def _pending(self, table: str, schema: str) -> list[Row]:
+        """A small table's rows from all commit folders: normally there are none."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{PENDING}/*/{table}").collect()
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+            return []
+
+    def _swap_in(self, rows: DataFrame, stamps: Iterable[int] | None) -> None:
+        """Replace the partitions of ``stamps`` by stored ``rows``."""
         present = {r[0] for r in rows.select(STAMP).distinct().collect()}
         wanted = present if stamps is None else {int(s) for s in stamps}
-        if not wanted:
-            return
         keep = present & wanted
         if keep:
             if keep != present:
@@ -176,6 +223,7 @@ class FactStore:
         empty ``new_rows`` simply removes the slice. Running it twice leaves the
         same store as running it once.
         """
+        self.recover()
         fresh = new_rows.select(*self.columns).where(F.col(STAMP) == F.lit(stamp))
         if business_id is None:
             self.overwrite_stamps(fresh, [stamp])
@@ -193,6 +241,7 @@ class FactStore:
         Between two given bounds, stored stamps that get no new rows are cleared. With an open
         side only stamps that have new rows are replaced, so facts older than the bookings stay.
         """
+        self.recover()
         fresh = new_rows.select(*self.columns)
         if lo is not None:
             fresh = fresh.where(F.col(STAMP) >= F.lit(lo))
@@ -213,6 +262,7 @@ class FactStore:
         Stored rows of untouched slices stay as stored, even at a touched stamp.
         A touched slice without new rows ends empty.
         """
+        self.recover()
         touched = touched.select("business_id", STAMP).distinct()
         stamps = [r[0] for r in touched.select(STAMP).distinct().collect()]
         if not stamps:

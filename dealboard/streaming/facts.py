@@ -14,9 +14,12 @@ across batches. For every day a batch touches:
 
 State writes therefore grow with the days a batch touches, never with the
 month. Late bookings change only their own day and month. A batch replayed
-after a failure finds its id already recorded in the day partitions it
-finished and skips them, so nothing is counted twice; step 2 is a pure
-function of the state.
+after a failure first finishes a commit that stopped halfway, then finds its id
+already recorded in the day partitions it finished and skips them, so nothing is
+lost or counted twice; step 2 is a pure function of the state.
+
+Batch ids belong to a checkpoint. State written under one checkpoint can't go on
+under a new one, whose ids start again at 0; ``start`` refuses that.
 
 Day-gap bookings (the last 999 ms of a day, for millisecond times) count in no
 day but in their month, unless the day ends the month; the flag keeps both
@@ -28,6 +31,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +52,7 @@ from dealboard.functions.periods import (
 from dealboard.operators.facts import attach_province, place_provinces
 from dealboard.operators.metrics import group_measures, keyed_bookings, merge_user_measures, user_measures
 from dealboard.schemas import BookingKind
-from dealboard.sources.fact_store import FactStore
+from dealboard.sources.fact_store import FactStore, is_missing_path
 from dealboard.sources.tables import Tables
 from dealboard.streaming.ingest import booking_stream
 
@@ -106,6 +110,8 @@ class StreamingFacts:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         kind = self.kind
+        self.state.recover()
+        self.store.recover()
         partial = self.state.materialize(
             self._level1(day_tagged(batch, kind, self.zone)).withColumn("last_batch", F.lit(batch_id).cast("long"))
         )
@@ -146,26 +152,26 @@ class StreamingFacts:
         self.store.overwrite_stamps(facts, period_stamps)
 
     def _month_rows(self, day_stamps: list[int]) -> tuple[DataFrame, list[int]]:
-        """State rows of every day of the touched months, stamped with their month's stamp.
-
-        The day-to-month mapping is a literal map of at most 31 entries per month.
-        """
+        """State rows of every day of the touched months, stamped with their month's stamp."""
         tz = ZoneInfo(self.zone)
         months = sorted({month_first_day(dt.datetime.fromtimestamp(s, tz).date()) for s in day_stamps})
-        to_month: dict[int, int] = {}
-        last_days: list[int] = []
-        for m in months:
-            month_stamp = stamp(m, MONTH, self.zone)
-            for d in dates_between(m, month_last_day(m)):
-                to_month[stamp(d, DAY, self.zone)] = month_stamp
-            last_days.append(stamp(month_last_day(m), DAY, self.zone))
-        mapping = F.create_map(*[F.lit(x) for pair in to_month.items() for x in pair])
+        days = [stamp(d, DAY, self.zone) for m in months for d in dates_between(m, month_last_day(m))]
+        last_days = [stamp(month_last_day(m), DAY, self.zone) for m in months]
         rows = (
-            self.state.read_stamps(list(to_month))
+            self.state.read_stamps(days)
             .where(~(F.col(GAP) & F.col("created_at").isin(last_days)))
-            .withColumn("created_at", F.element_at(mapping, F.col("created_at")))
+            .withColumn("created_at", stamp_of_date(local_date(F.col("created_at"), self.zone), MONTH, self.zone))
         )
-        return rows, sorted(set(to_month.values()))
+        return rows, [stamp(m, MONTH, self.zone) for m in months]
+
+    def _has_started(self, checkpoint_dir: str) -> bool:
+        try:
+            self.spark.read.text(f"{checkpoint_dir}/offsets")
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+            return False
+        return True
 
     def start(
         self,
@@ -175,6 +181,8 @@ class StreamingFacts:
         processing_time: str | None = None,
         max_files_per_trigger: int | None = None,
     ) -> StreamingQuery:
+        if not self._has_started(checkpoint_dir) and not self.state.read().isEmpty():
+            raise ValueError(f"{self.state.path} belongs to another checkpoint; start with new state and facts")
         writer = (
             booking_stream(self.spark, source, self.kind, max_files_per_trigger)
             .writeStream.foreachBatch(self.update)
