@@ -1,27 +1,24 @@
 """Language-model scores from a probabilistic suffix tree over classes of words.
 
-Words are classed by their endings. The tree keeps contexts of up to two classes. A
-context stays if the next classes differ enough from those after its own suffix; rare
-contexts are not considered, which bounds the tree's size whatever the corpus. A word's
-probability is that of its class, after the longest kept suffix of what came before, times
-that of the word in its class. Distributions are smoothed by those of shorter suffixes.
-
-Word counts grow with the vocabulary, so they are never gathered in one place: texts are
-cut into blocks, each block lists its distinct words, and a join brings the counts back.
+Words are classed by their endings. The tree has contexts of up to three classes. A context
+stays if it was seen often enough and the next classes differ enough from those after its own
+suffix. A word's probability is that of its class, after the longest kept suffix of what came
+before, times that of the word in its class. Distributions are smoothed by those of shorter
+suffixes.
+
+Both the vocabulary and the tree grow with the corpus, so neither is ever gathered in one
+place: texts are cut into blocks, and each block sends its distinct words and class sequences
+to shards. A shard holds whole branches of the tree. It answers with one value for each entry,
+in the order in which they came, so the keys need not travel back.
 """
 
 from __future__ import annotations
 
-import functools
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,15 +28,16 @@ from dealboard.llm.batches import by_size
 from dealboard.llm.language_id import in_fold
 from dealboard.session import new_run_dir
 
-DEPTH = 2
-CLASS_BITS = 6
-CLASSES = 1 << CLASS_BITS
+CLASSES = 256
 END_WORD = b"\xff"  # never part of UTF-8: follows the last word of a text
 END = CLASSES - 1  # its class, which also stands before a text's start
-ENDING_BYTES = 2
+ENDING_BYTES = 3
 BLOCK_BYTES = 16 << 20
-ENTRIES_PER_ROW = 100_000
 TEXTS_AT_ONCE = 200
+SHARD_BITS = 10
+# Odd, so that multiplying 16-bit numbers by it only reorders them: frequent contexts spread over the shards.
+SPREAD = 0x9E37
+GATHER = pow(SPREAD, -1, 1 << 16)
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -48,155 +46,159 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 def word_key(word: bytes) -> int:
-    """A signed 64-bit number for a word: its hash with its class in the lowest bits."""
+    """A 64-bit number for a word: its hash with its class in the lowest bits."""
     kind = END if word == END_WORD else zlib.crc32(word[-ENDING_BYTES:]) % END
-    return ((xxhash.xxh64_intdigest(word) & -CLASSES | kind) ^ 1 << 63) - (1 << 63)
+    return xxhash.xxh64_intdigest(word) & -CLASSES | kind
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Kept contexts by length, the latest class in the lowest bits, and the log probabilities after them.
+def _encode(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words, with an end after each text, their class sequences, and the texts' sizes."""
+    keys, found, sizes = {END_WORD: word_key(END_WORD)}, [], []
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        words = [[*split_words(text.as_py()), END_WORD] for text in texts[first : first + TEXTS_AT_ONCE]]
+        keys.update((word, word_key(word)) for word in set().union(*words).difference(keys))
+        sizes += map(len, words)
+        found += (np.fromiter(map(keys.__getitem__, own), dtype=np.uint64, count=len(own)) for own in words)
+    found, sizes = np.concatenate(found), np.array(sizes)
+    return found, class_sequences((found & np.uint64(END)).astype(np.uint32), sizes), sizes
 
-    State 0 is the empty context.
-    """
 
-    depths: np.ndarray
-    contexts: np.ndarray
-    log_prob: np.ndarray
-
-    @functools.cached_property
-    def longest(self) -> np.ndarray:
-        """For each context of full length, the state of its longest kept suffix."""
-        table = np.zeros(1, dtype=np.min_scalar_type(len(self.depths)))
-        for depth in range(1, DEPTH + 1):
-            table = np.tile(table, CLASSES)
-            states = np.flatnonzero(self.depths == depth)
-            table[self.contexts[states]] = states
-        return table
-
-    def score(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log probability of each class in texts that begin at ``starts``."""
-        return self.log_prob[self.longest[_contexts(classes, starts)], classes]
-
-
-def _contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The classes before each position of its text, as one number; ends stand before the first."""
-    contexts = np.full(len(classes), (1 << CLASS_BITS * DEPTH) - 1, dtype=np.int64)
-    offset = np.arange(len(classes)) - np.repeat(starts, np.diff([*starts, len(classes)]))
-    for back in range(1, DEPTH + 1):
-        shift = CLASS_BITS * (back - 1)
+def class_sequences(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each class with the three before it in its text, as one number; ends stand before the first.
+
+    The two latest are in the highest bits, so sorting keeps branches of the tree together.
+    """
+    offset = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = np.full((3, len(classes)), END, dtype=np.uint32)
+    for back in (1, 2, 3):
         inside = np.flatnonzero(offset >= back)
-        contexts[inside] ^= (classes[inside - back] ^ END) << shift
-    return contexts
+        before[back - 1, inside] = classes[inside - back]
+    latest = (before[0] << 8 | before[1]) * np.uint32(SPREAD) & np.uint32(0xFFFF)
+    return latest << 16 | before[2] << 8 | classes
+
+
+def _latest_class(sequences: np.ndarray) -> np.ndarray:
+    return ((sequences >> 16) * np.uint32(GATHER) & np.uint32(0xFFFF)) >> 8
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The values' bytes, compressed; bytes of the same rank stand together."""
+    ranks = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(4, "little") + pa.compress(ranks.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    ranks = pa.decompress(packed[4:], size * width, "zstd", asbytes=True) if size else b""
+    return np.frombuffer(ranks, dtype=np.uint8).reshape(width, size).T.copy().view(kind).reshape(size)
+
+
+def _pack_texts(batch: pa.RecordBatch) -> bytes:
+    """A block's texts with their ids, compressed together, as they are shuffled once."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-BLOCKS = "block long, id long, held_out boolean, text binary, kind string, keys array<long>, counts array<long>"
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpack_sorted(packed: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(_unpack(packed, kind), dtype=kind)
+
+
+BLOCKS = (
+    "block long, kind string, shard int, texts binary, "
+    "words binary, word_uses binary, sequences binary, sequence_uses binary, pairs array<long>"
+)
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with their block's number, followed by the block's words, and at last the tree's counts.
+    """Each block's texts, followed by its entries for each shard, and at last the counts of pairs of classes.
 
-    Words are listed for all texts; only those outside the held-out fold are counted.
+    Entries are listed for all texts; only those outside the held-out fold are counted.
     """
     part = TaskContext.get().partitionId() << 32
-    after = np.zeros(CLASSES ** (DEPTH + 1), dtype=np.int64)
+    pairs = np.zeros(CLASSES**2, dtype=np.int64)
     for number, batch in enumerate(by_size(batches, "text", BLOCK_BYTES)):
-        keys, counts = {END_WORD: word_key(END_WORD)}, Counter()
-        trained = batch.filter(pc.invert(batch["held_out"]))["text"]
-        for texts in _groups(batch["text"]):
-            keys.update((word, word_key(word)) for word in set().union(*texts).difference(keys))
-        for texts in _groups(trained):
-            counts.update(chain.from_iterable(texts))
-            found, starts = _lookup(texts, keys, np.int64)
-            classes = found & END
-            after += np.bincount(_contexts(classes, starts) << CLASS_BITS | classes, minlength=len(after))
-        counts[END_WORD] = len(trained)
-        yield _rows(part + number, batch, "text", [], [])
-        yield from _entries(part + number, "word", np.array([*keys.values()]), np.array([counts[word] for word in keys]))
-    seen = np.flatnonzero(after)
-    yield from _entries(part, "context", seen, after[seen])
-
-
-def _groups(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[list[bytes]]]:
-    """The words of a few texts at a time; those of a whole block would take much memory."""
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        yield [split_words(text.as_py()) for text in texts[first : first + TEXTS_AT_ONCE]]
-
+        found, sequences, sizes = _encode(batch["text"])
+        trained = np.repeat(~batch["held_out"].fill_null(True).to_numpy(zero_copy_only=False), sizes)
+        pairs += np.bincount((_latest_class(sequences) << 8 | sequences & END)[trained], minlength=len(pairs))
+        columns = {}
+        for name, own in (("word", found), ("sequence", sequences)):
+            keys, at = np.unique(own, return_inverse=True)
+            uses = np.bincount(at[trained], minlength=len(keys)).astype(np.uint32)
+            shift = 8 * keys.itemsize - SHARD_BITS
+            cuts = np.searchsorted(keys, np.arange(1, 1 << SHARD_BITS, dtype=keys.dtype) << keys.dtype.type(shift))
+            columns[f"{name}s"] = [*map(_pack_sorted, np.split(keys, cuts))]
+            columns[f"{name}_uses"] = [*map(_pack, np.split(uses, cuts))]
+        yield _rows("text", part + number, 1, texts=[_pack_texts(batch)])
+        yield _rows("shard", part + number, 1 << SHARD_BITS, shard=range(1 << SHARD_BITS), **columns)
+    yield _rows("pairs", part, 1, pairs=[pairs])
+
+
+def _rows(kind: str, block: int, size: int, **columns) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string(), "array<long>": pa.list_(pa.int64())}
+    columns |= {"kind": [kind] * size, "block": [block] * size}
+    fields = dict(field.split() for field in BLOCKS.split(", "))
+    made = [pa.array(columns.get(name, [None] * size), types[of]) for name, of in fields.items()]
+    return pa.RecordBatch.from_arrays(made, names=[*fields])
+
+
+def after_one_class(pairs: np.ndarray, prior: float = 100.0) -> np.ndarray:
+    """Probabilities of each class after each single class, from the counts of both together."""
+    single = pairs.sum(axis=0)
+    alone = (single + prior / CLASSES) / (single.sum() + prior)
+    return (pairs + prior * alone) / (pairs.sum(axis=1, keepdims=True) + prior)
+
+
+def sequence_scores(
+    sequences: np.ndarray, uses: np.ndarray, shorter: np.ndarray, least_uses: int = 20, divergence: float = 1.0, prior: float = 100.0
+) -> np.ndarray:
+    """Log probability of the last class of each sequence, after the longest kept suffix of those before.
+
+    ``sequences`` are sorted and hold all that were seen with their two latest classes before the last.
+    ``shorter`` has the probabilities after one class; these contexts are always kept. A longer one is
+    kept if it was seen ``least_uses`` times, however large the corpus, and the code length that it
+    saves over its suffix is at least ``divergence`` nats for each class seen after it, or if a longer
+    one needs it. ``prior`` is the weight, in observations, of the suffix's distribution in its own.
+    """
 
-def _lookup(words: list[list[bytes]], values: dict[bytes, int], dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each word, with an end after each text, and where each text starts."""
-    starts = np.cumsum([0, *(len(own) + 1 for own in words)])
-    tokens = (word for own in words for word in (*own, END_WORD))
-    return np.fromiter(map(values.__getitem__, tokens), dtype=dtype, count=starts[-1]), starts[:-1]
+    def grow(contexts: np.ndarray, n: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = np.bincount(contexts, n)
+        ratio = np.where(n > 0, n / np.maximum(size[contexts], 1) / suffix, 1)
+        gain = np.bincount(contexts, n * np.log(ratio)) / np.maximum(np.bincount(contexts, n > 0), 1)
+        return (n + prior * suffix) / (size[contexts] + prior), (size >= least_uses) & (gain >= divergence)
 
+    last = sequences & END
+    pairs, at = np.unique(sequences >> 16 << 8 | last, return_inverse=True)
+    one = shorter[_latest_class(pairs << 8), pairs & END]
+    _, of_pair = np.unique(pairs >> 8, return_inverse=True)
+    two, kept_two = grow(of_pair, np.bincount(at, uses), one)
+    _, of_three = np.unique(sequences >> 8, return_inverse=True)
+    three, kept_three = grow(of_three, uses, two[at])
+    kept_two[of_pair[at[kept_three[of_three]]]] = True
+    return np.log(np.where(kept_three[of_three], three, np.where(kept_two[of_pair], two, one)[at])).astype(np.float32)
 
-def _entries(block: int, kind: str, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(keys), ENTRIES_PER_ROW):
-        end = start + ENTRIES_PER_ROW
-        yield _rows(block, None, kind, keys[start:end].astype(np.int64), counts[start:end])
 
+def _sum_uses(keys: list[np.ndarray], uses: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of all blocks, their uses, and the place of each block's keys among them."""
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(uses), minlength=len(distinct)), at
 
-def _rows(block: int, batch: pa.RecordBatch | None, kind: str, keys, counts) -> pa.RecordBatch:
-    size = batch.num_rows if batch else 1
-    lists = [pa.array([values] * size, pa.list_(pa.int64())) for values in (keys, counts)]
-    texts = [batch[name] for name in ("id", "held_out", "text")] if batch else [
-        pa.nulls(1, pa.int64()), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.binary())
-    ]
-    columns = [pa.array([block] * size, pa.int64()), *texts, pa.array([kind] * size, pa.string()), *lists]
-    return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in BLOCKS.split(", ")])
 
+def _entries(rows: pa.Table, name: str, kind: type) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    keys = [_unpack_sorted(own, kind) for own in rows[f"{name}s"].to_pylist()]
+    return keys, [_unpack(own, np.uint32) for own in rows[f"{name}_uses"].to_pylist()]
 
-def grow_tree(counts: DataFrame, least_share: float = 4e-5, divergence: float = 1.0, prior: float = 100.0) -> SuffixTree:
-    """The suffix tree from counts ``n`` of ``key``, a context of full length and the next class.
 
-    Contexts that make up less than ``least_share`` of all positions are left out, so at most
-    DEPTH / least_share of them reach the driver. A context is kept if the code length that it
-    saves over its suffix is at least ``divergence`` nats for each class seen after it, or if a
-    longer one needs it.
-    ``prior`` is the weight, in observations, of the suffix's distribution in its own.
-    """
-    spark = counts.sparkSession
-    run_dir = new_run_dir(spark, "contexts")
-    levels, total = {}, None
-    for depth in range(DEPTH, -1, -1):
-        counts = counts.groupBy(F.col("key").bitwiseAND(F.lit((1 << CLASS_BITS * (depth + 1)) - 1)).alias("key")).agg(
-            F.sum("n").alias("n")
-        )
-        counts.write.parquet(f"{run_dir}/{depth}")
-        counts = spark.read.parquet(f"{run_dir}/{depth}")
-        total = total if total is not None else counts.agg(F.sum("n")).first()[0] or 0
-        context = F.shiftright("key", CLASS_BITS)
-        often = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-        levels[depth] = counts.withColumn("context", context).join(often, "context").select("key", "n").toPandas()
-
-    contexts, probs, gains, parents = [np.zeros(1, dtype=np.int64)], [np.full((1, CLASSES), 1 / CLASSES)], [np.ones(1)], [None]
-    for depth in range(DEPTH + 1):
-        keys, n = (levels[depth][c].to_numpy(dtype=np.int64) for c in ("key", "n"))
-        own, row = np.unique(keys >> CLASS_BITS, return_inverse=True)
-        seen = np.zeros((len(own), CLASSES))
-        seen[row, keys & END] = n
-        parent = np.searchsorted(contexts[-1], own & (1 << CLASS_BITS * max(0, depth - 1)) - 1)
-        shorter = probs[-1][parent]
-        size = seen.sum(axis=1, keepdims=True)
-        ratio = np.where(seen > 0, seen / np.maximum(size, 1) / shorter, 1)
-        gain = (seen * np.log(ratio)).sum(axis=1) / (seen > 0).sum(axis=1)
-        if depth == 0 and not len(own):
-            break
-        grown = (seen + prior * shorter) / (size + prior)
-        if depth == 0:
-            contexts, probs = [own], [grown]
-        else:
-            contexts.append(own), probs.append(grown), gains.append(gain), parents.append(parent)
-
-    kept = [gain >= divergence for gain in gains]
-    kept[0][:] = True
-    for depth in range(len(kept) - 1, 0, -1):
-        kept[depth - 1][parents[depth][kept[depth]]] = True
-    return SuffixTree(
-        np.concatenate([np.full(k.sum(), depth) for depth, k in enumerate(kept)]),
-        np.concatenate([c[k] for c, k in zip(contexts, kept)]),
-        np.log(np.concatenate([p[k] for p, k in zip(probs, kept)])).astype(np.float32),
-    )
+def _count_kinds(rows: pa.Table) -> pa.Table:
+    """How many distinct words of each class a shard has seen in training."""
+    words, uses, _ = _sum_uses(*_entries(rows, "word", np.uint64))
+    kinds = np.bincount((words[uses > 0] & np.uint64(END)).astype(np.int64), minlength=CLASSES)
+    return pa.table({"class": np.arange(CLASSES), "kinds": kinds})
 
 
 SCORES = "id long, held_out boolean, n_tokens long, n_known long, word_score double, score double"
@@ -216,43 +218,50 @@ def score_texts(docs: DataFrame, id_column: str, held_out: Column) -> DataFrame:
     )
     rows.mapInArrow(_cut_blocks, BLOCKS).write.partitionBy("kind").option("compression", "zstd").parquet(path)
     staged = lambda kind: spark.read.schema(BLOCKS).parquet(path).where(F.col("kind") == kind)
-    entries = lambda kind: staged(kind).select("block", F.inline(F.arrays_zip("keys", "counts")))
-
-    tree = grow_tree(entries("context").groupBy(F.col("keys").alias("key")).agg(F.sum("counts").alias("n")))
-    words = entries("word").select("block", F.col("keys").alias("word"), F.col("counts").alias("n"))
-    counts = words.groupBy("word").agg(F.sum("n").alias("uses"))
-    used = F.col("uses") > 0
-    sizes = counts.where(used).groupBy(F.col("word").bitwiseAND(F.lit(END)).alias("class"))
-    in_class, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in sizes.agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).collect():
-        in_class[row["class"]], kinds[row["class"]] = row["uses"], row["kinds"]
-    total = int(in_class.sum())
-    shared = spark.sparkContext.broadcast(tree)
-
-    def score(texts: pa.Table, uses: pa.Table) -> pa.Table:
-        known = dict(zip(uses["word"].to_pylist(), uses["uses"].to_pylist()))
-        keys = {END_WORD: word_key(END_WORD)}
-        for words in _groups(texts["text"]):
-            keys.update((word, word_key(word)) for word in set().union(*words).difference(keys))
-        results = []
-        for words in _groups(texts["text"]):
-            found, starts = _lookup(words, keys, np.int64)
-            classes = found & END
-            n = np.fromiter(map(known.__getitem__, found.tolist()), dtype=np.float64, count=len(found))
-            by_word = np.log((n + 0.5) / (total + 0.5 * (kinds.sum() + 1)))
-            by_class = np.log((n + 0.5) / (in_class + 0.5 * (kinds + 1))[classes])
-            values = np.stack([np.ones(len(n)), n > 0, by_word, by_class + shared.value.score(classes, starts)])
-            results.append(np.add.reduceat(values, starts, axis=1))
-        n_tokens, n_known, word_score, scores = np.concatenate(results, axis=1)
+
+    pairs = np.zeros(CLASSES**2)
+    for row in staged("pairs").select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+        pairs[row["pos"]] = row["n"]
+    pairs = pairs.reshape(CLASSES, CLASSES)
+    in_class, total = pairs.sum(axis=0), int(pairs.sum())
+    kinds = np.zeros(CLASSES)
+    found = staged("shard").select("shard", "words", "word_uses").groupBy("shard").applyInArrow(_count_kinds, "class long, kinds long")
+    for row in found.groupBy("class").agg(F.sum("kinds").alias("kinds")).collect():
+        kinds[row["class"]] = row["kinds"]
+    shorter = after_one_class(pairs)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        words, word_uses = _entries(rows, "word", np.uint64)
+        _, uses, at = _sum_uses(words, word_uses)
+        uses = np.split(uses[at].astype(np.uint64), np.cumsum([*map(len, words)])[:-1])
+        sequences, sequence_uses = _entries(rows, "sequence", np.uint32)
+        distinct, n, at = _sum_uses(sequences, sequence_uses)
+        scores = np.split(sequence_scores(distinct, n, shorter)[at], np.cumsum([*map(len, sequences)])[:-1])
+        packed = [pa.array([*map(_pack, own)], pa.binary()) for own in (uses, scores)]
+        return pa.table([rows["block"], rows["shard"], *packed], names=["block", "shard", "uses", "scores"])
+
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = pa.ipc.open_stream(blocks["texts"][0].as_py()).read_all()
+        answers = answers.sort_by("shard")
+        found, sequences, sizes = _encode(texts["text"])
+        own = lambda name, kind: np.concatenate([_unpack(packed, kind) for packed in answers[name].to_pylist()])
+        n = own("uses", np.uint64)[np.unique(found, return_inverse=True)[1]].astype(np.float64)
+        after = own("scores", np.float32)[np.unique(sequences, return_inverse=True)[1]]
+        classes = sequences & END
+        by_word = np.log((n + 0.5) / (total + 0.5 * (kinds.sum() + 1)))
+        by_class = np.log((n + 0.5) / (in_class + 0.5 * (kinds + 1))[classes])
+        starts = np.cumsum(sizes) - sizes
+        n_known, word_score, scores = (np.add.reduceat(v, starts, dtype=np.float64) for v in (n > 0, by_word, by_class + after))
         return pa.table(
-            [texts["id"], texts["held_out"], n_tokens.astype(np.int64), n_known.astype(np.int64)]
+            [texts["id"], texts["held_out"], sizes.astype(np.int64), n_known.astype(np.int64)]
             + [word_score / np.log(10), scores / np.log(10)],
             names=[field.split()[0] for field in SCORES.split(", ")],
         )
 
-    texts = staged("text").select("block", "id", "held_out", "text")
-    back = words.select("block", "word").join(counts, "word").select("block", "word", "uses")
-    scored = texts.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(score, SCORES)
+    blocks = staged("text").select("block", "texts")
+    entries = staged("shard").select("block", "shard", "words", "word_uses", "sequences", "sequence_uses")
+    answers = entries.groupBy("shard").applyInArrow(answer, "block long, shard int, uses binary, scores binary")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,21 @@ def test_word_scores_match_a_plain_count(docs):
     )
 
 
+def test_the_third_word_before_tells_the_next(spark):
+    texts = ["red on top fox", "tin on top jar"] * 200 + ["red on top fox", "red on top jar"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = suffix_tree.score_texts(docs, "doc_id", F.col("doc_id") >= 400).where("held_out").orderBy("id").collect()
+    assert found[0].word_score == pytest.approx(found[1].word_score)
+    assert found[0].score > found[1].score + 0.3
+
+
+def test_a_context_stays_however_large_the_corpus():
+    pairs = np.full((suffix_tree.CLASSES, suffix_tree.CLASSES), 100_000)
+    sequences = suffix_tree.class_sequences(np.array([1, 2, 3, 4], dtype=np.uint32), np.array([4]))[3:]
+    score = suffix_tree.sequence_scores(sequences, np.array([1000]), suffix_tree.after_one_class(pairs))
+    assert np.exp(score[0]) > 0.9
+
+
 def test_article_is_found_without_its_surroundings():
     page = (
         '<body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>Title &amp; more</h1>'
