@@ -25,7 +25,8 @@ from dealboard.llm.batches import by_size
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s(?:[^>\"'/]++|/(?!>)|\"[^\"]*\"|'[^']*')*+)?/>"
+    r"|<(script|style|noscript|template|title|svg|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*>",
     re.S | re.I,

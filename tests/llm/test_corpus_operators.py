@@ -168,6 +168,12 @@ def test_article_is_found_without_its_surroundings():
     assert main_text.extract_batch(main_text.train(), [page, None, ""]) == ["Title & more One two three", "", ""]
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon></svg-icon>", "<title-bar>", "<svg/>", '<svg class="a>b" />', "<svg><path/></svg>"])
+def test_text_after_an_icon_stays(tag):
+    blocks = main_text.split_blocks(f"<p>before</p>{tag}<p>after</p>")
+    assert [text for _, text, _ in blocks] == ["before", "after"]
+
+
 def test_licences(spark):
     texts = ["Intro\nReleased under the MIT License.", "He lost his driving license.", None]
     found = license_scan.find_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
