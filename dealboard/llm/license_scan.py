@@ -1,7 +1,9 @@
 """Finds licence notices in texts, paragraph by paragraph.
 
 A logistic regression on word n-grams, trained on the templates below, names the licence
-family of a paragraph or ``none``. A prediction counts only if the paragraph also resembles a
+family of a paragraph, ``unknown`` for a notice of any other licence, or ``none``. Its
+probabilities are calibrated on notices that it has not learned; a notice whose family is not
+sure enough is ``unknown`` too. A prediction counts only if the paragraph also resembles a
 template of that family. Scoring is column expressions alone: nothing is shuffled and no
 Python runs on the data.
 """
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 
 from dealboard.llm.quality_ledger import let
 
-NONE = "none"
+NONE, UNKNOWN = "none", "unknown"
 # Usual notices of each family, one per line. ``none`` has sentences that only sound similar.
 TEMPLATES = {
     "mit": """
+MIT
 Released under the MIT License.
 This project is licensed under the terms of the MIT license.
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -34,6 +37,8 @@ SPDX-License-Identifier: Apache-2.0
 This work is licensed under the GNU General Public License, version 3.
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
 Released under the GPL license, version 2 or later.
+Licensed under the GPL.
+GPL-3.0
 """,
     "bsd": """
 Released under the BSD 3-Clause License.
@@ -58,8 +63,29 @@ This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 Int
     "all-rights-reserved": """
 Copyright 2024 The Company. All rights reserved.
 All rights reserved. No part of this publication may be reproduced without prior written permission.
+""",
+    UNKNOWN: """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.
+Distributed under the Boost Software License, Version 1.0.
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
+Released under the ISC License.
+Released under the Python License.
+Available under the terms of the Perl License.
+Licensed under the Sun License.
+This software is provided 'as-is', without any express or implied warranty.
+Licensed under the European Union Public Licence, version 1.2.
+This library is licensed under the Artistic License 2.0.
+Use of this software is subject to the terms of the vendor's license agreement.
 """,
     NONE: """
+This is it.
+This
+Released under the
+Available under the
+Er kam mit dem Hund und ging mit der Katze.
+The first version of the work was made available in the spring.
+Use of the room is free for any person with a ticket.
+This is the source of the river, and this is the code of the door.
 You need a driving license to rent a car here.
 The city issued a new license to the bar under the bridge.
 Copyright law protects the work of authors.
@@ -69,10 +95,50 @@ The hunting license was released in version two of the form.
 The terms of the contract are under review.
 """,
 }
-# A paragraph without any of these words can't be a notice.
-ANCHORS = "(?i)licen[sc]|copyright|rights reserved|public domain|redistribut|permission is hereby|\\bCC[ -](BY|0)|\\bCC0"
+# Notices to calibrate on. None of them is learned.
+HELD_OUT = {
+    "mit": """
+Distributed under the MIT license.
+The code is available under the MIT License (MIT).
+""",
+    "apache": """
+Released under the Apache License 2.0.
+Apache-2.0
+""",
+    "gpl": """
+Distributed under the GPL, version 3.
+You may copy it under the terms of the GNU General Public License.
+""",
+    "bsd": """
+BSD-3-Clause
+Distributed under the BSD license.
+""",
+    "mozilla": """
+Released under the Mozilla Public License 2.0.
+""",
+    "creative-commons": """
+The text is available under CC BY-SA 4.0.
+""",
+    "creative-commons-noncommercial": """
+The text is available under CC BY-NC 4.0.
+""",
+    "all-rights-reserved": """
+Copyright 2019 Example Press. All rights reserved.
+""",
+    UNKNOWN: """
+Licensed under the Zope Public License, version 2.1.
+Released under the zlib License.
+Distributed under the Microsoft Public License.
+This project is licensed under the PostgreSQL License.
+Licensed under the Open Software License 3.0.
+""",
+    NONE: """
+The driver lost the license after the accident.
+The work was released in the summer.
+All people have the right to a free library.
+""",
+}
 NOT_WORD = "[^a-z0-9]+"
-MIN_PROBABILITY = 0.5
 MIN_LIKENESS = 0.35
 
 
@@ -82,20 +148,26 @@ def _grams(text: str) -> set[str]:
 
 
 @functools.cache
-def train(steps: int = 2000) -> tuple[tuple[str, ...], dict[str, list[float]], list[float]]:
-    """Families, weights of each n-gram by family, and intercepts, by gradient descent.
+def train(steps: int = 2000) -> tuple[tuple[str, ...], dict[str, list[float]], list[float], float]:
+    """Families, weights of each n-gram by family, intercepts, and the least probability of a sure family.
 
     Each notice is also learned without its last words, as paragraphs are often cut short. A row
-    without any n-gram stands for unknown text and belongs to ``none``.
+    without any n-gram stands for all other text and belongs to ``none``. After gradient descent, the
+    weights are scaled to give HELD_OUT the highest likelihood, and the least probability is the one
+    that gets most of it right.
     """
     families = tuple(TEMPLATES)
-    examples = [(set(), NONE)]
+    examples = [(set(), NONE)] * 10
     for family, notices in TEMPLATES.items():
         for notice in notices.strip().split("\n"):
             examples += [(_grams(notice), family), (_grams(notice[: len(notice) * 3 // 4]), family)]
     names = sorted(set().union(*(grams for grams, _ in examples)))
-    rows = np.array([[name in grams for name in names] for grams, _ in examples], dtype=float)
-    rows /= np.maximum(1, np.sqrt(rows.sum(axis=1, keepdims=True)))
+
+    def vectors(texts: list[set[str]]) -> np.ndarray:
+        rows = np.array([[name in grams for name in names] for grams in texts], dtype=float)
+        return rows / np.maximum(1, np.sqrt(rows.sum(axis=1, keepdims=True)))
+
+    rows = vectors([grams for grams, _ in examples])
     wanted = np.array([[family == f for f in families] for _, family in examples], dtype=float)
     weights, intercepts = np.zeros((len(names), len(families))), np.zeros(len(families))
     for _ in range(steps):
@@ -103,7 +175,45 @@ def train(steps: int = 2000) -> tuple[tuple[str, ...], dict[str, list[float]], l
         miss = scores / scores.sum(axis=1, keepdims=True) - wanted
         weights -= 2.0 * (rows.T @ miss / len(rows) + 1e-4 * weights)
         intercepts -= 2.0 * miss.mean(axis=0)
-    return families, dict(zip(names, weights.round(4).tolist())), intercepts.round(4).tolist()
+
+    unseen = [(_grams(notice), families.index(f)) for f, own in HELD_OUT.items() for notice in own.strip().split("\n")]
+    truth = np.array([at for _, at in unseen])
+    scores = vectors([grams for grams, _ in unseen]) @ weights + intercepts
+
+    def probabilities(scale: float) -> np.ndarray:
+        odds = np.exp(scale * (scores - scores.max(axis=1, keepdims=True)))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    scale = max(np.geomspace(0.1, 10, 101), key=lambda k: np.log(probabilities(k)[range(len(truth)), truth]).sum())
+    best, sure = probabilities(scale).argmax(axis=1), probabilities(scale).max(axis=1)
+    decide = lambda least: np.where((sure >= least) | (best == families.index(NONE)), best, families.index(UNKNOWN))
+    least = max(np.linspace(0, 0.95, 20), key=lambda p: (decide(p) == truth).sum())
+    return families, dict(zip(names, (scale * weights).round(4).tolist())), (scale * intercepts).round(4).tolist(), float(least)
+
+
+@functools.cache
+def telling_words() -> tuple[str, ...]:
+    """Words of which every paragraph that the classifier accepts has at least one.
+
+    The score of a family over ``none`` is at most the root of the summed squares of its positive weights.
+    Words are taken, the weightiest first, until those left can't outweigh the intercept of ``none``.
+    """
+    families, weights, intercepts, _ = train()
+    none = families.index(NONE)
+    table = np.array([*weights.values()])
+    squares = np.maximum(0, table - table[:, [none]]) ** 2
+    missing = np.maximum(0, intercepts[none] - np.array(intercepts)) ** 2
+    missing[none] = np.inf
+    members = {}
+    for row, gram in enumerate(weights):
+        for word in gram.split():
+            members.setdefault(word, []).append(row)
+    taken = []
+    while (over := squares.sum(axis=0) >= missing).any() and members:
+        word = max(members, key=lambda w: squares[members[w]][:, over].sum())
+        taken.append(word)
+        squares[members.pop(word)] = 0
+    return tuple(taken)
 
 
 def _literal_array(values: list, kind: str) -> Column:
@@ -114,9 +224,10 @@ def classify(paragraph: Column) -> Column:
     """Struct of a paragraph's most probable ``family``, its ``probability`` and ``likeness``.
 
     ``likeness`` is the largest share of words and n-grams that the paragraph has in common with a
-    template of the family, of those in the shorter of both.
+    template of the family, of those in the shorter of both. A template of one word must be like the
+    whole paragraph, as "mit" is also a common word in German.
     """
-    families, weights, intercepts = train()
+    families, weights, intercepts, least = train()
     known = _literal_array(list(weights), "string")
     table = F.map_from_arrays(known, F.array(*(_literal_array(w, "double") for w in weights.values())))
     words = F.array_remove(F.split(F.lower(paragraph), NOT_WORD), "")
@@ -139,14 +250,16 @@ def classify(paragraph: Column) -> Column:
         for notices in TEMPLATES.values():
             near = [
                 F.size(F.array_intersect(own, _literal_array(sorted(_grams(n)), "string")))
-                / F.least(F.size(own), F.lit(len(_grams(n))))
+                / (F.least(F.size(own), F.lit(len(_grams(n)))) if len(_grams(n)) > 1 else F.size(own))
                 for n in notices.strip().split("\n")
             ]
             shared.append(F.array_max(F.array(*near)))
         return let(
             best,
             lambda b: F.struct(
-                F.element_at(_literal_array(list(families), "string"), b["at"].cast("int")).alias("family"),
+                F.when((b["p"] < least) & (b["at"] != families.index(NONE) + 1), UNKNOWN)
+                .otherwise(F.element_at(_literal_array(list(families), "string"), b["at"].cast("int")))
+                .alias("family"),
                 b["p"].alias("probability"),
                 F.element_at(F.array(*shared), b["at"].cast("int")).alias("likeness"),
             ),
@@ -163,13 +276,12 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     lines = F.split(F.coalesce(F.col(text_column), F.lit("")), "\n")
     numbered = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), line.alias("text")))
-    candidates = F.filter(numbered, lambda x: x["text"].rlike(ANCHORS))
+    telling = f"(?<![a-z0-9])(?:{'|'.join(telling_words())})(?![a-z0-9])"
+    candidates = F.filter(numbered, lambda x: F.lower(x["text"]).rlike(telling))
     judged = F.transform(candidates, lambda x: F.struct(x["line"].alias("line"), classify(x["text"]).alias("found")))
     sure = F.filter(
         judged,
-        lambda x: (x["found"]["family"] != NONE)
-        & (x["found"]["probability"] >= MIN_PROBABILITY)
-        & (x["found"]["likeness"] >= MIN_LIKENESS),
+        lambda x: (x["found"]["family"] != NONE) & (x["found"]["likeness"] >= MIN_LIKENESS),
     )
     flat = F.transform(
         sure,

@@ -180,6 +180,16 @@ def test_licences(spark):
     assert [r.licenses for r in found] == [["mit"], [], []]
 
 
+def test_notices_without_usual_words_and_of_other_licences(spark):
+    texts = {
+        "Distributed under the GPL, version 3.": ["gpl"], "BSD-3-Clause": ["bsd"], "Released under the\nMIT\nterms": ["mit"],
+        "Distributed under the Eclipse Public License.": ["unknown"], "Released under the Ruby License.": ["unknown"],
+        "We went to the house with the dog.": [], "Er kam gern mit.": [],
+    }
+    found = license_scan.find_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert [r.licenses for r in found] == [*texts.values()]
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     for result in (
