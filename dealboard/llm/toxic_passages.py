@@ -202,13 +202,12 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PER_LAB
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["toxic", "place", "n"])
 
     cells = sample.where("half = 0").select("text", "toxic").mapInArrow(count, "toxic long, place long, n long")
-    found = cells.groupBy("toxic", "place").agg(F.sum("n").alias("n")).toPandas()
-    table, sizes = np.zeros((2, PLACES), dtype=np.float32), [0, 0]
-    for toxic in (0, 1):
-        own = found[found["toxic"] == toxic]
-        sizes[toxic] = int(own.loc[own["place"] < 0, "n"].sum())
-        own = own[own["place"] >= 0]
-        table[toxic, own["place"].to_numpy(dtype=np.int64)] = own["n"]
+    sums = cells.groupBy("toxic", "place").agg(F.sum("n").cast("int").alias("n"))
+    found = sums.select(F.col("toxic").cast("int"), F.col("place").cast("int"), "n").toArrow()
+    toxic, place, n = (found[name].to_numpy() for name in ("toxic", "place", "n"))
+    table = np.zeros((2, PLACES), dtype=np.float32)
+    table[toxic[place >= 0], place[place >= 0]] = n[place >= 0]
+    sizes = [int(n[(toxic == label) & (place < 0)].sum()) for label in (0, 1)]
     model = ToxicityModel(table, (sizes[0], sizes[1]))
     others = sample.where("half = 1")
     judged = judge_texts(others, model, ["toxic"]).toPandas()
