@@ -17,7 +17,7 @@ from dealboard.functions.periods import (
     local_date,
     stamp_of_date,
 )
-from dealboard.operators.joins import hot_values, skew_safe_join
+from dealboard.operators.joins import skew_safe_join
 from dealboard.schemas import BookingKind
 from dealboard.sources.tables import Tables
 
@@ -107,8 +107,7 @@ def unreported(bookings: DataFrame, tables: Tables, kind: BookingKind, offer_rea
 
     Checks in order: a NULL key, an unknown place, a place without a known
     province, an unknown business, an unknown offer. These are row-level joins
-    against the dimensions, so hot places, businesses and offers (found in one
-    pass over the key columns) are spread over several tasks.
+    against the dimensions, so hot places, businesses and offers are spread over several tasks.
     """
     places = tables.places().select(
         F.col("id").alias("place_id"), F.col("province_id").alias("_province_id"), F.lit(True).alias("_place")
@@ -119,10 +118,9 @@ def unreported(bookings: DataFrame, tables: Tables, kind: BookingKind, offer_rea
     place_info = places.join(provinces, "_province_id", "left").select(
         "place_id", "_place", F.coalesce("_province", F.lit(False)).alias("_province")
     )
-    hot = hot_values(bookings, ["place_id", "business_id", kind.offer_col])
-    joined = skew_safe_join(bookings, place_info, "place_id", "left", hot["place_id"])
-    joined = skew_safe_join(joined, businesses, "business_id", "left", hot["business_id"])
-    joined = skew_safe_join(joined, offers, kind.offer_col, "left", hot[kind.offer_col])
+    joined = skew_safe_join(bookings, place_info, "place_id", "left")
+    joined = skew_safe_join(joined, businesses, "business_id", "left")
+    joined = skew_safe_join(joined, offers, kind.offer_col, "left")
     null_key = F.col("business_id").isNull() | F.col("place_id").isNull() | F.col(kind.offer_col).isNull()
     reason = (
         F.when(null_key, "null_key")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealboard.operators.joins import many_to_many_join
 from dealboard.schemas import NAME_COLUMNS, BookingKind
 from dealboard.sources.tables import Tables
 
@@ -141,11 +142,14 @@ def to_json_documents(reports: DataFrame, kind: BookingKind) -> DataFrame:
     return reports.select("business_id", kind.report_id, doc.alias("json"))
 
 
-def detail_join(current: DataFrame, history: DataFrame, kind: BookingKind) -> DataFrame:
+def detail_join(
+    current: DataFrame, history: DataFrame, kind: BookingKind, names: tuple[str, ...] = ()
+) -> DataFrame:
     """Pair each current fact with every stored fact of the same offer and place.
 
-    An equi-join on (offer, place): a pair's history holds one row per stored
-    period and business, so the output is bounded by the store's periods.
+    ``names`` are columns of the history to keep besides its measures.
+
+    Pairs of an offer and a place with very many stored facts are split over several tasks.
     """
     measures = [*kind.additive_measures, "user_booked", "user_used"]
     h = history.select(
@@ -153,10 +157,9 @@ def detail_join(current: DataFrame, history: DataFrame, kind: BookingKind) -> Da
         F.col("place_id"),
         F.col("business_id").alias("history_business_id"),
         F.col("created_at").alias("history_created_at"),
-        *[F.col(m) for m in measures],
+        *[F.col(m) for m in (*measures, *names)],
     )
-    return current.select("business_id", "place_id", kind.offer_col).join(
-        h, [kind.offer_col, "place_id"], "inner"
-    ).select(
-        "business_id", "place_id", kind.offer_col, "history_business_id", "history_created_at", *measures
+    current = current.select("business_id", "place_id", kind.offer_col)
+    return many_to_many_join(current, h, [kind.offer_col, "place_id"]).select(
+        "business_id", "place_id", kind.offer_col, "history_business_id", "history_created_at", *measures, *names
     )

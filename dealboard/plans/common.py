@@ -15,15 +15,14 @@ def daily_store(
 ) -> FactStore:
     """The daily fact store of a booking kind.
 
-    Without ``store_dir`` a new store is made in a run folder and filled with the
-    deployment's stored daily facts, so the job starts from what an earlier run
-    wrote.
+    Without ``store_dir`` a new store is made in a run folder on top of the deployment's
+    stored daily facts: the job starts from what an earlier run wrote, and copies none of the
+    days that it leaves alone.
     """
     if store_dir is not None:
         return FactStore(spark, store_dir, kind.fact_schema)
-    store = FactStore(spark, f"{new_run_dir(spark, kind.name)}/daily_facts", kind.fact_schema)
-    store.seed(tables.stored_facts(kind))
-    return store
+    path = f"{new_run_dir(spark, kind.name)}/daily_facts"
+    return FactStore(spark, path, kind.fact_schema, earlier=tables.stored_facts(kind))
 
 
 def monthly_store(spark: SparkSession, kind: BookingKind, store_dir: str | None) -> FactStore:

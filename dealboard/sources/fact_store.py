@@ -44,10 +44,18 @@ class FactStore:
     Writes range-partition rows by stamp and then ``spread`` columns: small
     periods share a task and a file, while a large period's rows are split over
     many tasks instead of landing on one.
+
+    ``earlier`` holds facts of an existing table. The store starts from them without copying: a
+    period reads from that table until this store writes it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, spread: tuple[str, ...] = ("business_id",)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        spread: tuple[str, ...] = ("business_id",),
+        earlier: DataFrame | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -56,17 +64,23 @@ class FactStore:
         self.columns = [f.name for f in schema.fields]
         self._data_schema = StructType([f for f in schema.fields if f.name != STAMP])
         self._staged: list[str] = []
+        self._earlier = earlier
+        self._written: set[int] = set()
 
     # -- reading --------------------------------------------------------------
 
     def read(self) -> DataFrame:
         """The whole store; an absent store reads as empty."""
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+            rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
         except AnalysisException as err:
             if not is_missing_path(err):
                 raise
-            return self.spark.createDataFrame([], self.schema)
+            rows = self.spark.createDataFrame([], self.schema)
+        if self._earlier is None:
+            return rows
+        unwritten = F.isnull(STAMP) | ~F.col(STAMP).isin(sorted(self._written))
+        return rows.unionByName(self._earlier.select(*self.columns).where(unwritten))
 
     def read_stamp(self, stamp: int) -> DataFrame:
         """One period's rows, reading only that period's folder."""
@@ -80,6 +94,8 @@ class FactStore:
         wanted = sorted({int(s) for s in stamps})
         if not wanted:
             return self.spark.createDataFrame([], self.schema)
+        if self._earlier is not None and not self._written.issuperset(wanted):
+            return self.read().where(F.col(STAMP).isin(wanted))
         pattern = f"{self.path}/{STAMP}={{{','.join(str(s) for s in wanted)}}}"
         try:
             df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
@@ -113,6 +129,12 @@ class FactStore:
     def append(self, rows: DataFrame) -> None:
         """Add rows without removing or merging anything."""
         self.recover()
+        if self._earlier is not None:
+            rows = self.materialize(rows)
+            stamps = {r[0] for r in rows.select(STAMP).distinct().collect()}
+            self.overwrite_stamps(self.read_stamps(stamps).unionByName(rows), stamps)
+            self.release_staging()
+            return
         rows.select(*self.columns).repartitionByRange(STAMP, *self.spread).write.mode("append").partitionBy(
             STAMP
         ).parquet(self.path)
@@ -203,6 +225,7 @@ class FactStore:
                 .parquet(self.path)
             )
         self.clear_stamps(sorted(wanted - present))
+        self._written |= wanted
 
     def clear_stamps(self, stamps: list[int]) -> None:
         """Leave each stamp's partition with no rows; the small writes run concurrently."""

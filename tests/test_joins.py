@@ -1,12 +1,10 @@
 """Salted lookups return exactly what a plain join returns."""
 
-import contextlib
-import io
-
 import pytest
 from conftest import spark_rows
+from pyspark.sql import functions as F
 
-from dealboard.operators.joins import hot_values, skew_safe_join
+from dealboard.operators.joins import key_splits, many_to_many_join, skew_safe_join
 
 
 @pytest.fixture(scope="module")
@@ -19,24 +17,27 @@ def skewed(spark):
     return big, small
 
 
-def test_hot_values_finds_the_heavy_key(skewed):
+def test_keys_are_split_in_proportion_to_their_rows(spark):
+    # Made-up keys: 1 has half of the rows, 2 a tenth, the others few each.
+    rows = [(1,)] * 500 + [(2,)] * 100 + [(i,) for i in range(3, 403)] + [(None,)] * 300
+    splits = key_splits(spark.createDataFrame(rows, "k long"), ["k"], partitions=20)
+    assert spark_rows(splits) == [(1, 10), (2, 2)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 50])
+def test_many_to_many_join_equals_plain_join(skewed, partitions):
     big, _ = skewed
-    assert 1 in hot_values(big, ["k"], 0.2)["k"]
+    other = big.where("id % 5 = 0").select("k", F.col("id").alias("other_id"))
+    plain = big.join(other, "k")
+    split = many_to_many_join(big, other, ["k"], partitions)
+    assert split.columns == plain.columns
+    assert spark_rows(split) == spark_rows(plain)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(skewed, how):
     big, small = skewed
     plain = big.join(small, "k", how)
-    salted = skew_safe_join(big, small, "k", how, salt_buckets=8)
+    salted = skew_safe_join(big, small, "k", how, partitions=8)
     assert salted.columns == plain.columns
     assert spark_rows(salted) == spark_rows(plain)
-
-
-def test_salted_join_spreads_the_hot_key(skewed):
-    big, small = skewed
-    spread = skew_safe_join(big, small, "k", "inner", hot=[1], salt_buckets=8)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        spread.explain()
-    assert "_salt" in out.getvalue()
