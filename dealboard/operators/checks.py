@@ -54,6 +54,30 @@ def drift(stored: DataFrame, fresh: DataFrame, kind: BookingKind, measures: dict
     )
 
 
+def wrong_slices(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Business-days whose stored and fresh rows differ in any column or in how often a row occurs.
+
+    Both sides are compared as bags: a stored row counts +1 and a fresh row -1, and a full row whose
+    sum isn't 0 makes its slice wrong.
+    """
+    rows = stored.withColumn("side", F.lit(1)).unionByName(fresh.withColumn("side", F.lit(-1)))
+    counted = rows.groupBy(*stored.columns).agg(
+        F.count_if(F.col("side") > 0).alias("stored"), F.count_if(F.col("side") < 0).alias("fresh")
+    )
+    return (
+        counted.groupBy("business_id", "created_at")
+        .agg(
+            F.sum("stored").alias("stored_rows"),
+            F.sum("fresh").alias("fresh_rows"),
+            F.sum(F.col("stored") * F.col("booked")).alias("stored_booked"),
+            F.sum(F.col("fresh") * F.col("booked")).alias("fresh_booked"),
+            F.max(F.col("stored") != F.col("fresh")).alias("wrong"),
+        )
+        .where("wrong")
+        .drop("wrong")
+    )
+
+
 def duplicate_fact_keys(stored: DataFrame, kind: BookingKind) -> DataFrame:
     """Groups stored more than once for the same stamp, with their distinct versions."""
     version = F.struct("province_id", *[c for c in kind.fact_columns if c not in (*kind.key, "province_id", "created_at")])

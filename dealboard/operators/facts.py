@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealboard.functions.periods import DAY, counted_stamp, period_bounds, range_bounds
+from dealboard.functions.periods import DAY, MONTH, counted_stamp, period_bounds, range_bounds
 from dealboard.operators.metrics import aggregate_measures, keyed_bookings
 from dealboard.schemas import BookingKind
 from dealboard.sources.tables import Tables
@@ -114,6 +114,23 @@ def build_period_facts(
     return facts_from_bookings(stamped, tables, kind)
 
 
+def build_day_and_month_facts(
+    tables: Tables, kind: BookingKind, day: dt.date | str, zone: str = "UTC", business_id: int | None = None
+) -> DataFrame:
+    """Facts of a day and of its month, from one scan of the month.
+
+    The month's facts carry its stamp. The day's carry its first second, as both may end alike.
+    """
+    (first, last), (start, end) = (period_bounds(day, grain, zone) for grain in (DAY, MONTH))
+    bookings = period_bookings(
+        tables.bookings(kind).withColumn("at", F.col("created_at")), kind, start, end, business_id
+    )
+    of_day = F.col("at").between(first * kind.unit, last * kind.unit)
+    stamps = F.when(of_day, F.array(F.lit(first), F.lit(end))).otherwise(F.array(F.lit(end)))
+    stamped = bookings.withColumn("created_at", F.explode(stamps.cast("array<bigint>"))).drop("at")
+    return facts_from_bookings(stamped, tables, kind)
+
+
 def build_range_facts(
     tables: Tables,
     kind: BookingKind,

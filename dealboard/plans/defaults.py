@@ -13,3 +13,6 @@ DEAL_ID = 1
 RESERVATION_DEAL_ID = 2
 PLACE_ID = 1
 GATE_MODE = "any"
+# Days that the stored daily facts and the booking logs share.
+REPAIR_FIRST = "2024-01-01"
+REPAIR_LAST = "2024-01-28"

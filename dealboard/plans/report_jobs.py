@@ -148,19 +148,18 @@ def monthly_reservation_report(
 
 
 def write_json_reports(reports: DataFrame, kind: BookingKind, folder: str) -> DataFrame:
-    """Write one JSON line per report under ``folder/business_id=<id>/`` and read them back."""
-    docs = to_json_documents(reports, kind)
-    docs.select("business_id", "json").repartition("business_id").write.mode("overwrite").partitionBy(
-        "business_id"
-    ).text(folder)
-    back = docs.sparkSession.read.text(folder).withColumn(
-        "business_id", F.col("business_id").cast("long")
-    )
-    return back.select(
-        "business_id",
-        F.get_json_object("value", f"$.{kind.report_id}").cast("long").alias(kind.report_id),
-        F.col("value").alias("json"),
+    """Write one JSON line per report under ``folder``, in order of business, and read them back.
+
+    Lines also name the business. The number of files depends on the amount of data alone.
+    """
+    (
+        reports.repartitionByRange("business_id", kind.report_id)
+        .sortWithinPartitions("business_id", kind.report_id)
+        .write.mode("overwrite")
+        .option("ignoreNullFields", "false")
+        .json(folder)
     )
+    return to_json_documents(reports.sparkSession.read.schema(kind.report_schema).json(folder), kind)
 
 
 def report_json(
@@ -203,6 +202,21 @@ def monthly_report_json(
     return write_json_reports(reports, DEAL_KIND, folder)
 
 
+def monthly_reservation_report_json(
+    spark: SparkSession,
+    tables_dir: str,
+    month: str = defaults.REPORT_MONTH,
+    zone: str = defaults.ZONE,
+    business_id: int | None = None,
+    store_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Deliver one or every business's monthly reservation reports as JSON lines in a folder."""
+    reports = monthly_reservation_report(spark, tables_dir, month, zone, business_id, store_dir)
+    folder = work_dir(spark, "monthly-reservation-report-json", out_dir)
+    return write_json_reports(reports, RESERVATION_KIND, folder)
+
+
 DEAL_ARCHIVE = (
     "business_id bigint, deal_id bigint, places array<struct<place_id:bigint,booked:bigint,"
     "used:bigint,user_booked:bigint,user_used:bigint,province_name:string,deal_title:string,"
@@ -285,6 +299,23 @@ def offer_place_history(
     return history(spark, tables_dir, DEAL_KIND, deal_id, place_id)
 
 
+def monthly_history(
+    spark: SparkSession, tables_dir: str, kind: BookingKind, offer_id: int, place_id: int, zone: str,
+    store_dir: str | None,
+) -> DataFrame:
+    """Every monthly fact of one offer at one place, with names.
+
+    Without ``store_dir`` the monthly store is first filled with every month of
+    the booking log in one backfill job.
+    """
+    tables = Tables(spark, tables_dir)
+    store = monthly_store(spark, kind, store_dir)
+    if store_dir is None:
+        store.replace_range(build_range_facts(tables, kind, None, None, MONTH, zone), None, None)
+    facts = store.read().where((F.col(kind.offer_col) == F.lit(offer_id)) & (F.col("place_id") == F.lit(place_id)))
+    return enrich(facts, tables, kind).orderBy(*report_order(kind))
+
+
 def monthly_offer_place_history(
     spark: SparkSession,
     tables_dir: str,
@@ -293,17 +324,20 @@ def monthly_offer_place_history(
     zone: str = defaults.ZONE,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Every stored monthly fact of one deal at one place, any month or business, with names.
+    """Every stored monthly fact of one deal at one place, any month or business, with names."""
+    return monthly_history(spark, tables_dir, DEAL_KIND, deal_id, place_id, zone, store_dir)
 
-    Without ``store_dir`` the monthly store is first filled with every month of
-    the booking log in one backfill job.
-    """
-    tables = Tables(spark, tables_dir)
-    store = monthly_store(spark, DEAL_KIND, store_dir)
-    if store_dir is None:
-        store.replace_range(build_range_facts(tables, DEAL_KIND, None, None, MONTH, zone), None, None)
-    facts = store.read().where((F.col("deal_id") == F.lit(deal_id)) & (F.col("place_id") == F.lit(place_id)))
-    return enrich(facts, tables, DEAL_KIND).orderBy(*report_order(DEAL_KIND))
+
+def monthly_reservation_offer_place_history(
+    spark: SparkSession,
+    tables_dir: str,
+    reservation_deal_id: int = defaults.RESERVATION_DEAL_ID,
+    place_id: int = defaults.PLACE_ID,
+    zone: str = defaults.ZONE,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Every stored monthly fact of one reservation deal at one place, any month or business, with names."""
+    return monthly_history(spark, tables_dir, RESERVATION_KIND, reservation_deal_id, place_id, zone, store_dir)
 
 
 def reservation_offer_place_history(
@@ -338,6 +372,30 @@ def reservation_report_detail_join(
     return detail_pairs(spark, tables_dir, RESERVATION_KIND, day, zone)
 
 
+def refreshed_deal_history(
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = defaults.REPORT_DATE,
+    zone: str = defaults.ZONE,
+    business_id: int | None = None,
+    mode: str = defaults.GATE_MODE,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the day's deal facts, then pair each reported one with its deal and place's history.
+
+    The gate and the history read the refreshed store. The history spans all days and businesses.
+    """
+    tables = Tables(spark, tables_dir)
+    store, s = refreshed_day(spark, tables, DEAL_KIND, day, zone, business_id, store_dir)
+    reported, facts = store.read_stamp(s), store.read()
+    gated = facts
+    if business_id is not None:
+        reported, gated = (rows.where(F.col("business_id") == F.lit(business_id)) for rows in (reported, facts))
+    passed = reported.join(blocked_businesses(gated, tables.deals(), s, mode), "business_id", "left_anti")
+    names = ("business_name", "place_name", "province_name", "deal_title")
+    return detail_join(enrich(passed, tables, DEAL_KIND), enrich(facts, tables, DEAL_KIND), DEAL_KIND, names)
+
+
 def expired_deal_gate(
     spark: SparkSession,
     tables_dir: str,
@@ -489,6 +547,21 @@ JOIN fact_reservation_daily_report h
   ON h.deal_reservation_id = c.deal_reservation_id AND h.place_id = c.place_id
 WHERE c.created_at = {_S}
 """
+REFRESHED_DEAL_HISTORY_SQL = f"""
+WITH reported AS ({enriched_sql(
+    f"""SELECT * FROM ({fact_jobs.DAILY_DEAL_FACTS_SQL})
+    WHERE business_id NOT IN (SELECT business_id FROM ({_GATE_FLAGS}) WHERE expired_rows > 0)""", DEAL_KIND)}),
+history AS ({enriched_sql(_STORE_AFTER_DAY_REFRESH, DEAL_KIND)})
+SELECT r.business_id, r.place_id, r.deal_id, h.business_id AS history_business_id,
+       h.created_at AS history_created_at, h.booked, h.used, h.user_booked, h.user_used,
+       h.business_name, h.place_name, h.province_name, h.deal_title
+FROM reported r JOIN history h ON h.deal_id = r.deal_id AND h.place_id = r.place_id
+"""
+MONTHLY_RESERVATION_PLACE_HISTORY_SQL = enriched_sql(
+    f"SELECT * FROM ({fact_jobs.reservation_facts_sql(fact_jobs.counted_month_stamp_sql(1))}) "
+    f"WHERE deal_reservation_id = {defaults.RESERVATION_DEAL_ID} AND place_id = {defaults.PLACE_ID}",
+    RESERVATION_KIND,
+)
 BUSINESS_GATE_SQL = f"""
 SELECT CAST({defaults.BUSINESS_ID} AS BIGINT) AS business_id, COUNT(*) AS fact_rows,
        COUNT(*) FILTER (WHERE d.expire_at < {_S}) AS expired_rows,
