@@ -14,10 +14,21 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from dealboard.plans import check_jobs, fact_jobs, load_jobs, report_jobs, stream_jobs
+from dealboard.plans import (
+    check_jobs,
+    fact_jobs,
+    load_jobs,
+    merchant_jobs,
+    publication_jobs,
+    repair_jobs,
+    report_jobs,
+    stream_jobs,
+)
 from dealboard.session import build_session
 
-JOB_MODULES = (fact_jobs, report_jobs, check_jobs, load_jobs, stream_jobs)
+JOB_MODULES = (
+    fact_jobs, repair_jobs, report_jobs, publication_jobs, merchant_jobs, check_jobs, load_jobs, stream_jobs
+)
 
 
 def available_jobs() -> dict:

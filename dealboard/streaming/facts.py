@@ -1,22 +1,21 @@
 """Fact tables kept current while bookings stream in, with exact distinct users.
 
 Spark cannot keep an exact distinct count in streaming state, so each
-micro-batch updates a *user-level state table* instead: per key, local day,
+micro-batch adds to a *user-level state table* instead: per key, local day,
 user and whether the booking fell in the day's uncounted last 999 ms, the
 additive counts and whether the user completed a booking. These merge exactly
-across batches. For every day a batch touches:
+across batches.
 
-1. the batch's user-level rows are merged into the state's partition of that
-   day, which is rewritten together with the batch id that produced it;
-2. the facts of the touched periods are rebuilt from the state and rewritten
-   in the fact store: a day from its own partition, a month from the
-   partitions of its days, read but not rewritten.
+1. The batch's user-level rows go to partitions of their own, one per day and
+   batch id. Nothing that earlier batches wrote is read or rewritten.
+2. The facts of the touched periods are rebuilt in the fact store from the
+   state, whose rows are merged as they are read.
 
-State writes therefore grow with the days a batch touches, never with the
-month. Late bookings change only their own day and month. A batch replayed
-after a failure first finishes a commit that stopped halfway, then finds its id
-already recorded in the day partitions it finished and skips them, so nothing is
-lost or counted twice; step 2 is a pure function of the state.
+State writes therefore grow with the batch, never with the day or month. Late
+bookings change only their own day and month. A batch replayed after a failure
+overwrites its own partitions, so nothing is lost or counted twice; step 2 is a
+pure function of the state. ``compact`` merges the partitions of finished
+batches, day by day, so that reads stay cheap; run it between batches.
 
 Batch ids belong to a checkpoint. State written under one checkpoint can't go on
 under a new one, whose ids start again at 0; ``start`` refuses that.
@@ -29,6 +28,7 @@ rules exact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
@@ -52,11 +52,12 @@ from dealboard.functions.periods import (
 from dealboard.operators.facts import attach_province, place_provinces
 from dealboard.operators.metrics import group_measures, keyed_bookings, merge_user_measures, user_measures
 from dealboard.schemas import BookingKind
-from dealboard.sources.fact_store import FactStore, is_missing_path
+from dealboard.sources.fact_store import STAMP, FactStore, is_missing_path
 from dealboard.sources.tables import Tables
 from dealboard.streaming.ingest import booking_stream
 
 GAP = "in_gap"
+BATCH = "last_batch"
 
 
 def state_schema(kind: BookingKind) -> StructType:
@@ -66,7 +67,7 @@ def state_schema(kind: BookingKind) -> StructType:
         + [
             StructField(GAP, BooleanType(), True),
             StructField("any_done", BooleanType(), True),
-            StructField("last_batch", LongType(), True),
+            StructField(BATCH, LongType(), True),
             StructField("created_at", LongType(), True),
         ]
     )
@@ -89,6 +90,32 @@ def day_tagged(bookings: DataFrame, kind: BookingKind, zone: str) -> DataFrame:
     )
 
 
+class BatchStore(FactStore):
+    """A store whose days are split further, by the batch that wrote the rows."""
+
+    def write_batch(self, rows: DataFrame) -> None:
+        """Put a batch's rows in partitions of their own, replacing those of an earlier try."""
+        (
+            rows.select(*self.columns)
+            .repartitionByRange(STAMP, *self.spread)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(STAMP, BATCH)
+            .parquet(self.path)
+        )
+
+    def batch_stamps(self, batch_id: int) -> list[int]:
+        """The days that a batch has rows of."""
+        rows = self.read().where(F.col(BATCH) == F.lit(batch_id)).select(STAMP).distinct()
+        return sorted(r[0] for r in rows.collect())
+
+    def _swap_in(self, rows: DataFrame, stamps: Iterable[int] | None) -> None:
+        """Replace whole days, with the partitions of all their batches."""
+        for s in stamps or ():
+            self._delete(f"{self.path}/{STAMP}={int(s)}")
+        self.write_batch(rows)
+
+
 class StreamingFacts:
     """Keeps a fact store of one booking kind and grain current from micro-batches."""
 
@@ -102,43 +129,42 @@ class StreamingFacts:
         self.grain = grain
         self.zone = zone
         self.store = FactStore(spark, store_path, kind.fact_schema)
-        self.state = FactStore(spark, state_path, state_schema(kind), spread=("business_id", "user_id"))
+        self.state = BatchStore(spark, state_path, state_schema(kind), spread=("business_id", "user_id"))
 
     def _level1(self, tagged: DataFrame) -> DataFrame:
         """Per key, day, user and gap flag: the additive counts and ``any_done``."""
         return user_measures(tagged, self.kind, extra_keys=(GAP,))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        kind = self.kind
         self.state.recover()
         self.store.recover()
-        partial = self.state.materialize(
-            self._level1(day_tagged(batch, kind, self.zone)).withColumn("last_batch", F.lit(batch_id).cast("long"))
-        )
-        touched = sorted(r[0] for r in partial.select("created_at").distinct().collect())
-        if not touched:
+        tagged = day_tagged(batch, self.kind, self.zone)
+        self.state.write_batch(self._level1(tagged).withColumn(BATCH, F.lit(batch_id).cast("long")))
+        touched = self.state.batch_stamps(batch_id)
+        if touched:
+            self.rebuild(touched)
+            self.store.release_staging()
+
+    def compact(self) -> list[int]:
+        """Merge the batches of each day that has several finished ones; return these days.
+
+        The latest batch stays apart, as it may be replayed.
+        """
+        self.state.recover()
+        rows = self.state.read()
+        latest = rows.agg(F.max(BATCH)).first()[0]
+        if latest is None:
+            return []
+        finished = rows.where(F.col(BATCH) < F.lit(latest))
+        several = finished.groupBy(STAMP).agg(F.count_distinct(BATCH).alias("n")).where("n > 1")
+        days = sorted(r[0] for r in several.collect())
+        if days:
+            stored = self.state.read_stamps(days)
+            merged = merge_user_measures(stored.where(F.col(BATCH) < F.lit(latest)), self.kind, extra_keys=(GAP,))
+            kept = stored.where(F.col(BATCH) == F.lit(latest))
+            self.state.overwrite_stamps(merged.withColumn(BATCH, F.lit(latest - 1).cast("long")).unionByName(kept), days)
             self.state.release_staging()
-            return
-        existing = self.state.read_stamps(touched)
-        done = {
-            r[0]
-            for r in existing.where(F.col("last_batch") >= F.lit(batch_id)).select("created_at").distinct().collect()
-        }
-        pending = [s for s in touched if s not in done]
-        if pending:
-            before = existing.where(F.col("created_at").isin(pending))
-            if before.isEmpty():
-                # First rows for these days: the batch's rows are the new state.
-                self.state.overwrite_stamps(partial, pending, materialized=True)
-            else:
-                rows = before.unionByName(partial.where(F.col("created_at").isin(pending)))
-                merged = merge_user_measures(rows, kind, extra_keys=(GAP,)).withColumn(
-                    "last_batch", F.lit(batch_id).cast("long")
-                )
-                self.state.overwrite_stamps(merged, pending)
-        self.rebuild(touched)
-        self.state.release_staging()
-        self.store.release_staging()
+        return days
 
     def rebuild(self, day_stamps: list[int]) -> None:
         """Rewrite the facts of the periods holding ``day_stamps`` from the user-level state."""

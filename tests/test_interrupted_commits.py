@@ -54,12 +54,39 @@ def test_streamed_bookings_survive_a_stop(spark):
     halves = [bookings.where("user_id % 2 = 0"), bookings.where("user_id % 2 <> 0 OR user_id IS NULL")]
     make().update(halves[0], 0)
     stopped = make()
-    stop_during_commit(stopped.state)
+    stop_during_commit(stopped.store)
     with pytest.raises(KeyboardInterrupt):
         stopped.update(halves[1], 1)
+    # The batch had written its state, and is replayed.
     make().update(halves[1], 1)
     expected = spark_rows(build_range_facts(tables, DEAL_KIND, None, None, DAY, "UTC"))
     assert spark_rows(make().store.read()) == expected
 
     with pytest.raises(ValueError, match="another checkpoint"):
         make().start(tables.path("dim_3_booked_deal") + "*", f"{root}/new-checkpoint")
+
+
+def test_compacted_state_gives_the_same_facts(spark):
+    tables = Tables(spark, tables_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    make = lambda: StreamingFacts(spark, tables, DEAL_KIND, DAY, "UTC", f"{root}/facts", f"{root}/state")
+    bookings = spark.read.schema(DEAL_KIND.booking_schema).parquet(tables.path("dim_3_booked_deal"))
+    parts = [bookings.where(f"coalesce(user_id, 0) % 3 = {n}") for n in range(3)]
+    for n, part in enumerate(parts):
+        make().update(part, n)
+    batches = lambda: {r[0] for r in make().state.read().select("last_batch").distinct().collect()}
+    assert batches() == {0, 1, 2}
+
+    stopped = make()
+    stop_during_commit(stopped.state)
+    with pytest.raises(KeyboardInterrupt):
+        stopped.compact()
+    make().compact()
+    assert make().compact() == []
+    assert make().state.read().where("last_batch = 0").join(
+        make().state.read().where("last_batch = 1"), "created_at", "left_semi"
+    ).count() == 0
+    # The latest batch is replayed on the compacted state.
+    make().update(parts[2], 2)
+    expected = spark_rows(build_range_facts(tables, DEAL_KIND, None, None, DAY, "UTC"))
+    assert spark_rows(make().store.read()) == expected
