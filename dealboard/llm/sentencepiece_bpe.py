@@ -2,8 +2,9 @@
 
 A text is cut where no piece of the vocabulary can reach across. Within a part, an agenda
 holds all adjacent pairs of symbols that form a piece; the best-scored pair is merged
-first, ties from the left. Parts seen before come from a cache. All new parts of a batch
-are checked against the sentencepiece library.
+first, ties from the left. The agendas of all short parts of a batch are worked off together
+in NumPy. Parts seen before come from a cache. All new parts of a batch are checked against
+the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 class MergeTokenizer:
     """Encodes and decodes like the library does for a merge-type model with byte fallback."""
 
-    #: Parts kept in the cache, and the longest part that is kept.
+    #: Parts in each of the cache's two generations, and the longest part that is kept.
     CACHE_PARTS, CACHE_CHARS = 200_000, 64
+    #: The longest part that is merged together with others, and parts in a text for the library.
+    SHORT_CHARS, CHECKED_PARTS = 32, 200
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -56,6 +59,74 @@ class MergeTokenizer:
         )
         self.parts = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.line_id = self.byte_ids[ord("\n")]
+        self.tabulate_pairs()
+
+    def tabulate_pairs(self) -> None:
+        """Numbers all pieces and their characters, and lists every pair of them that forms a piece."""
+        names = [*self.ids, *sorted(set("".join(self.ids)) - self.ids.keys())]
+        numbers = {name: number for number, name in enumerate(names)}
+        self.symbol_ids = np.array([self.ids.get(name, -1) for name in names], dtype=np.int32)
+        self.char_symbols = np.full(0x110000, -1, dtype=np.int64)
+        for name, number in numbers.items():
+            if len(name) == 1:
+                self.char_symbols[ord(name)] = number
+        cuts = [(name, name[:cut], name[cut:]) for name in self.ids for cut in range(1, len(name))]
+        rows = [
+            (numbers[left] * len(names) + numbers[right], self.order[name], numbers[name])
+            for name, left, right in cuts
+            if left in numbers and right in numbers
+        ]
+        self.pairs, self.pair_order, self.pair_symbols = np.array(sorted(rows), dtype=np.int64).T.copy()
+
+    def find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The row of each pair of symbols in the list of pairs, or -1."""
+        wanted = left * len(self.symbol_ids) + right
+        rows = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[rows] == wanted, rows, -1)
+
+    def merge_together(self, parts: list[str]) -> dict[str, list[int]]:
+        """Ids of short parts: in each round, every part merges the first pair of its agenda.
+
+        Parts with a character that is no piece are left to ``merge``.
+        """
+        codes = np.frombuffer("".join(parts).encode("utf-32-le"), dtype=np.uint32)
+        symbols = self.char_symbols[codes]
+        owners = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))
+        odd = np.zeros(len(parts), dtype=bool)
+        odd[owners[symbols < 0]] = True
+        symbols, owners = symbols[~odd[owners]], owners[~odd[owners]]
+        pairs = np.full(len(symbols), -1)
+        joined = np.flatnonzero(owners[1:] == owners[:-1])
+        pairs[joined] = self.find_pairs(symbols[joined], symbols[joined + 1])
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            agenda = np.where(pairs >= 0, self.pair_order[pairs], 1 << 30) << 32 | np.arange(len(pairs))
+            first = np.minimum.reduceat(agenda, starts)
+            open_ = first >> 32 < 1 << 30
+            at = first[open_] & 0xFFFFFFFF
+            symbols[at] = self.pair_symbols[pairs[at]]
+            stays = np.repeat(open_, np.diff(starts, append=len(symbols)))
+            done.append((owners[~stays], symbols[~stays]))
+            stays[at + 1] = False
+            places = np.cumsum(stays)[at] - 1
+            symbols, owners, pairs = symbols[stays], owners[stays], pairs[stays]
+            changed = np.concatenate([places, places[places > 0] - 1])
+            pairs[changed] = -1
+            changed = changed[changed + 1 < len(owners)]
+            changed = changed[owners[changed] == owners[changed + 1]]
+            pairs[changed] = self.find_pairs(symbols[changed], symbols[changed + 1])
+        owners, symbols = (np.concatenate(column) for column in zip(*done)) if done else (owners, symbols)
+        ids = self.symbol_ids[symbols[np.argsort(owners, kind="stable")]]
+        odd[owners[self.symbol_ids[symbols] < 0]] = True
+        ends = np.cumsum(np.bincount(owners, minlength=len(parts))).tolist()
+        found, start = {}, 0
+        for part, end, is_odd in zip(parts, ends, odd.tolist()):
+            found[part] = self.merge(part) if is_odd else ids[start:end].tolist()
+            start = end
+        return found
 
     def merge(self, part: str) -> list[int]:
         """Ids of a part, by merging the best-scored adjacent pair until none is a piece."""
@@ -99,24 +170,30 @@ class MergeTokenizer:
     def check(self, parts: dict[str, list[int]]) -> None:
         """Raises an error if the library encodes any of the parts differently.
 
-        A line break in front keeps the library's leading space apart from the part.
+        It gets many parts in one text, each on a line of its own, so that none touches another.
         """
-        found = self.library.encode(["\n" + part.replace(SPACE, " ") for part in parts], num_threads=1)
-        for (part, ids), others in zip(parts.items(), found, strict=True):
-            if others[2:] != ids:
-                raise ValueError(f"the library encodes {part!r} as {others[2:]}, not {ids}")
+        names = list(parts)
+        for start in range(0, len(names), self.CHECKED_PARTS):
+            own = names[start : start + self.CHECKED_PARTS]
+            found = self.library.encode("\n" + "\n".join(own).replace(SPACE, " "), num_threads=1)
+            expected = [i for part in own for i in (self.line_id, *parts[part])]
+            if found[1:] != expected:
+                raise ValueError(f"the library encodes some of {own!r} differently")
 
     def encode_batch(self, texts: list[str | None]) -> pa.ListArray:
         """Ids of whole texts, without begin or end ids. A null text has none."""
         split = [self.parts(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.cache) > self.CACHE_PARTS:
-            self.cache.clear()
-        new = {part: self.merge(part) for part in set().union(*split) if part not in self.cache}
+            self.cache, self.older = {}, self.cache
+        missing = [part for part in set().union(*split) if part not in self.cache]
+        self.cache.update((part, self.older[part]) for part in missing if part in self.older)
+        missing = [part for part in missing if part not in self.older]
+        new = self.merge_together([part for part in missing if len(part) <= self.SHORT_CHARS])
+        new.update((part, self.merge(part)) for part in missing if len(part) > self.SHORT_CHARS)
         self.check(new)
-        encoded = {part: array("i", ids).tobytes() for part, ids in new.items()}
-        self.cache.update(encoded)
+        self.cache.update((part, array("i", ids).tobytes()) for part, ids in new.items())
         texts_ids = [b"".join(map(self.cache.__getitem__, parts)) for parts in split]
-        for part in encoded:
+        for part in new:
             if len(part) > self.CACHE_CHARS:
                 del self.cache[part]
         offsets = np.array([0, *accumulate(len(ids) // 4 for ids in texts_ids)], dtype=np.int32)
