@@ -32,6 +32,7 @@ Permission is hereby granted, free of charge, to any person obtaining a copy of
 Licensed under the Apache License, Version 2.0.
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
 SPDX-License-Identifier: Apache-2.0
+Apache License 2.0
 """,
     "gpl": """
 This work is licensed under the GNU General Public License, version 3.
@@ -39,11 +40,25 @@ This program is free software: you can redistribute it and/or modify it under th
 Released under the GPL license, version 2 or later.
 Licensed under the GPL.
 GPL-3.0
+GPL-2.0-or-later
+""",
+    "lgpl": """
+Licensed under the GNU Lesser General Public License, version 2.1.
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+Released under the LGPL, version 3 or later.
+LGPL-3.0
+""",
+    "agpl": """
+Licensed under the GNU Affero General Public License, version 3.
+Released under the AGPL, version 3.
+AGPL-3.0
 """,
     "bsd": """
 Released under the BSD 3-Clause License.
 Redistribution and use in source and binary forms, with or without modification, are permitted
 Use of this source code is governed by a BSD-style license.
+BSD-2-Clause
+This module is under the BSD license.
 """,
     "mozilla": """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
@@ -52,12 +67,14 @@ Licensed under the Mozilla Public License, version 2.0.
     "creative-commons": """
 Licensed under CC BY 4.0.
 Licensed under CC BY-SA 4.0.
+Our articles are available under CC BY 3.0.
 Released under CC0 1.0, public domain dedication.
 This work is licensed under a Creative Commons Attribution 4.0 International License.
 """,
     "creative-commons-noncommercial": """
 Licensed under CC BY-NC 4.0.
 Licensed under CC BY-NC-SA 4.0.
+Our articles are available under CC BY-NC-ND 3.0.
 This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.
 """,
     "all-rights-reserved": """
@@ -76,6 +93,11 @@ This software is provided 'as-is', without any express or implied warranty.
 Licensed under the European Union Public Licence, version 1.2.
 This library is licensed under the Artistic License 2.0.
 Use of this software is subject to the terms of the vendor's license agreement.
+Distributed under the Python Software Foundation License.
+This project is licensed under the Boost License.
+Distributed under the Eclipse Public License, version 1.0.
+Licensed under the Perl Artistic License.
+The guide is covered by the Sun Documentation License.
 """,
     NONE: """
 This is it.
@@ -93,37 +115,75 @@ The general public was free to use the library.
 He asked for permission to leave the work early.
 The hunting license was released in version two of the form.
 The terms of the contract are under review.
+She was released under the conditions of the court order.
+Entry to the park is subject to the rules of the city.
+Membership of the club is subject to the terms of the yearly agreement.
+The food was distributed under the eyes of the police.
+The team worked under difficult terms, and the agreement was signed late.
+You may use the pool under the supervision of a teacher.
+The public release of the film is planned for the summer, without any warranty of success.
+A new version of the song was released without written permission of the band.
+The software was developed by a small company in the city.
+The source of the money is unknown.
+All copies of the book were sold, and the copyright was never sold.
+The driver had no license on the day of the accident.
+He was released under the eyes of the family and accepted the terms of the court.
 """,
 }
+# Words that tell nothing alone. An n-gram counts only if it has another word.
+COMMON_WORDS = set(
+    "a all an and any are as at be by can for from have in is it may must no not of on or our that the their these this to"
+    " under use was we were will with without you your".split()
+)
+
+
+def _tells(gram: str) -> list[str]:
+    """The words of an n-gram that are neither common nor numbers. Without any, it isn't used."""
+    return [word for word in gram.split() if word not in COMMON_WORDS and not word.isdigit()]
+
+
 # Notices to calibrate on. None of them is learned.
 HELD_OUT = {
     "mit": """
 Distributed under the MIT license.
 The code is available under the MIT License (MIT).
+This package is MIT licensed.
 """,
     "apache": """
 Released under the Apache License 2.0.
 Apache-2.0
+You may obtain a copy of the Apache License at the address below.
 """,
     "gpl": """
 Distributed under the GPL, version 3.
 You may copy it under the terms of the GNU General Public License.
+GPL-2.0
+""",
+    "lgpl": """
+This library is distributed under the LGPL.
+You may link to it under the GNU Lesser General Public License.
+""",
+    "agpl": """
+The server is licensed under the AGPL.
 """,
     "bsd": """
 BSD-3-Clause
 Distributed under the BSD license.
+The parser is available under a 2-clause BSD license.
 """,
     "mozilla": """
 Released under the Mozilla Public License 2.0.
 """,
     "creative-commons": """
 The text is available under CC BY-SA 4.0.
+Photos are shared under a Creative Commons Attribution license.
 """,
     "creative-commons-noncommercial": """
 The text is available under CC BY-NC 4.0.
 """,
     "all-rights-reserved": """
 Copyright 2019 Example Press. All rights reserved.
+All rights reserved by the publisher.
 """,
     UNKNOWN: """
 Licensed under the Zope Public License, version 2.1.
@@ -131,11 +191,20 @@ Released under the zlib License.
 Distributed under the Microsoft Public License.
 This project is licensed under the PostgreSQL License.
 Licensed under the Open Software License 3.0.
+Available under the Common Development and Distribution License.
+This font is licensed under the SIL Open Font License, Version 1.1.
+The manual is covered by the GNU Free Documentation License.
+Released under the Unlicense.
+Licensed under the Academic Free License, version 3.0.
 """,
     NONE: """
 The driver lost the license after the accident.
 The work was released in the summer.
 All people have the right to a free library.
+Visitors may redistribute the seats in the hall.
+The general met the public in the new library.
+He copied the terms of the other company.
+The apache tribe lived in the south.
 """,
 }
 NOT_WORD = "[^a-z0-9]+"
@@ -148,7 +217,7 @@ def _grams(text: str) -> set[str]:
 
 
 @functools.cache
-def train(steps: int = 2000) -> tuple[tuple[str, ...], dict[str, list[float]], list[float], float]:
+def train(steps: int = 3000, penalty: float = 3e-4) -> tuple[tuple[str, ...], dict[str, list[float]], list[float], float]:
     """Families, weights of each n-gram by family, intercepts, and the least probability of a sure family.
 
     Each notice is also learned without its last words, as paragraphs are often cut short. A row
@@ -160,21 +229,27 @@ def train(steps: int = 2000) -> tuple[tuple[str, ...], dict[str, list[float]], l
     examples = [(set(), NONE)] * 10
     for family, notices in TEMPLATES.items():
         for notice in notices.strip().split("\n"):
-            examples += [(_grams(notice), family), (_grams(notice[: len(notice) * 3 // 4]), family)]
-    names = sorted(set().union(*(grams for grams, _ in examples)))
+            words = notice.split()
+            examples += [(_grams(notice), family), (_grams(" ".join(words[: -(-len(words) * 3 // 4)])), family)]
+    names = sorted(gram for gram in set().union(*(grams for grams, _ in examples)) if _tells(gram))
 
     def vectors(texts: list[set[str]]) -> np.ndarray:
         rows = np.array([[name in grams for name in names] for grams in texts], dtype=float)
         return rows / np.maximum(1, np.sqrt(rows.sum(axis=1, keepdims=True)))
 
-    rows = vectors([grams for grams, _ in examples])
     wanted = np.array([[family == f for f in families] for _, family in examples], dtype=float)
-    weights, intercepts = np.zeros((len(names), len(families))), np.zeros(len(families))
-    for _ in range(steps):
-        scores = np.exp(rows @ weights + intercepts)
-        miss = scores / scores.sum(axis=1, keepdims=True) - wanted
-        weights -= 2.0 * (rows.T @ miss / len(rows) + 1e-4 * weights)
-        intercepts -= 2.0 * miss.mean(axis=0)
+    # The second pass learns from the n-grams alone that the first gave a weight.
+    for _ in range(2):
+        rows = vectors([grams for grams, _ in examples])
+        weights, intercepts = np.zeros((len(names), len(families))), np.zeros(len(families))
+        for _ in range(steps):
+            scores = np.exp(rows @ weights + intercepts)
+            miss = scores / scores.sum(axis=1, keepdims=True) - wanted
+            weights -= 2.0 * rows.T @ miss / len(rows)
+            weights = np.sign(weights) * np.maximum(0, np.abs(weights) - 2.0 * penalty)
+            intercepts -= 2.0 * miss.mean(axis=0)
+        last, names = names, [name for name, row in zip(names, weights) if row.any()]
+    names = last
 
     unseen = [(_grams(notice), families.index(f)) for f, own in HELD_OUT.items() for notice in own.strip().split("\n")]
     truth = np.array([at for _, at in unseen])
@@ -206,7 +281,7 @@ def telling_words() -> tuple[str, ...]:
     missing[none] = np.inf
     members = {}
     for row, gram in enumerate(weights):
-        for word in gram.split():
+        for word in _tells(gram):
             members.setdefault(word, []).append(row)
     taken = []
     while (over := squares.sum(axis=0) >= missing).any() and members:
@@ -246,14 +321,15 @@ def classify(paragraph: Column) -> Column:
         odds = F.zip_with(sums, _literal_array(intercepts, "double"), lambda s, i: F.exp(s / scale + i))
         whole = lambda o: F.aggregate(o, F.lit(0.0), lambda a, b: a + b)
         best = let(odds, lambda o: F.struct((F.array_max(o) / whole(o)).alias("p"), F.array_position(o, F.array_max(o)).alias("at")))
-        shared = []
-        for notices in TEMPLATES.values():
+        shared = {}
+        for family, notices in TEMPLATES.items():
             near = [
                 F.size(F.array_intersect(own, _literal_array(sorted(_grams(n)), "string")))
                 / (F.least(F.size(own), F.lit(len(_grams(n)))) if len(_grams(n)) > 1 else F.size(own))
                 for n in notices.strip().split("\n")
             ]
-            shared.append(F.array_max(F.array(*near)))
+            if family != NONE:
+                shared[families.index(family) + 1] = F.array_max(F.array(*near))
         return let(
             best,
             lambda b: F.struct(
@@ -261,23 +337,27 @@ def classify(paragraph: Column) -> Column:
                 .otherwise(F.element_at(_literal_array(list(families), "string"), b["at"].cast("int")))
                 .alias("family"),
                 b["p"].alias("probability"),
-                F.element_at(F.array(*shared), b["at"].cast("int")).alias("likeness"),
+                # Only the family's own templates are compared.
+                F.coalesce(*(F.when(b["at"] == at, near) for at, near in shared.items()), F.lit(0.0)).alias("likeness"),
             ),
         )
 
     return let(grams, judge)
 
 
-def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_licenses(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", every_line: bool = False
+) -> DataFrame:
     """One row per document with its ``notices``, an array of line number, family and both scores.
 
-    Paragraphs are lines, and all of them are read. ``licenses`` lists the families found. Null and
-    empty texts have none; repeated rows get a row each.
+    Paragraphs are lines, and all of them are read; those without any telling word can't be notices.
+    ``licenses`` lists the families found. Null and empty texts have none; repeated rows get a row each.
+    ``every_line`` also scores lines without a telling word, for the same result at a higher cost.
     """
     lines = F.split(F.coalesce(F.col(text_column), F.lit("")), "\n")
     numbered = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), line.alias("text")))
     telling = f"(?<![a-z0-9])(?:{'|'.join(telling_words())})(?![a-z0-9])"
-    candidates = F.filter(numbered, lambda x: F.lower(x["text"]).rlike(telling))
+    candidates = numbered if every_line else F.filter(numbered, lambda x: F.lower(x["text"]).rlike(telling))
     judged = F.transform(candidates, lambda x: F.struct(x["line"].alias("line"), classify(x["text"]).alias("found")))
     sure = F.filter(
         judged,

@@ -184,12 +184,24 @@ def test_notices_without_usual_words_and_of_other_licences(spark):
     texts = {
         "Distributed under the GPL, version 3.": ["gpl"], "BSD-3-Clause": ["bsd"], "Released under the\nMIT\nterms": ["mit"],
         "Distributed under the Eclipse Public License.": ["unknown"], "Released under the Ruby License.": ["unknown"],
-        "We went to the house with the dog.": [], "Er kam gern mit.": [],
+        "We went to the house with the dog.": [], "Er kam gern mit.": [], "LGPL-2.1": ["lgpl"],
+        "He was released under the terms of the agreement.": [],
+        "Use of the gym is subject to the terms of the member agreement.": [],
     }
     found = license_scan.find_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
     assert [r.licenses for r in found] == [*texts.values()]
 
 
+def test_lines_without_a_telling_word_hold_no_notice(spark):
+    rng = random.Random(9)
+    notices = [line for own in license_scan.TEMPLATES.values() for line in own.strip().split("\n")]
+    words = " ".join(notices).split()
+    lines = notices + [" ".join(rng.choices(words, k=rng.randint(1, 12))) for _ in range(600)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i::60])) for i in range(60)], "doc_id long, text string")
+    every = license_scan.find_licenses(docs, every_line=True).collect()
+    assert sorted(license_scan.find_licenses(docs).collect()) == sorted(every)
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     for result in (
