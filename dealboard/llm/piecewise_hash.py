@@ -178,10 +178,15 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     staged = ranges.mapInArrow(_compare_partition, from_arrow_schema(STAGED))
     staged.withColumn("range", F.spark_partition_id()).write.parquet(path)
     staged = spark.read.parquet(path)
+    # One row per range: the numbers alone are put in order, and the texts then joined by them.
+    ends = staged.where("n_chars IS NULL")
     by_range = Window.orderBy("range")
-    next_head = F.coalesce(F.lead("head").over(by_range), F.first("head").over(by_range))
-    ends = staged.where("tail IS NOT NULL").select("doc_id", "tail", next_head.alias("next_head"))
-    inner = staged.where("tail IS NULL").select(RESULT.names)
+    next_range = F.coalesce(F.lead("range").over(by_range), F.first("range").over(by_range))
+    followers = ends.select("range").select("range", next_range.alias("next_range"))
+    heads = ends.select(F.col("range").alias("next_range"), F.col("head").alias("next_head"))
+    ends = ends.select("doc_id", "tail", "range").join(followers, "range").join(heads, "next_range")
+    ends = ends.select("doc_id", "tail", "next_head")
+    inner = staged.where("n_chars IS NOT NULL").select(RESULT.names)
     return inner.union(ends.mapInArrow(_compare_ends, from_arrow_schema(RESULT)))
 
 
