@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 from dealboard.llm.batches import by_size
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|(?P<comment_cut>\Z))"
     r"|<svg(?:\s(?:[^>\"'/]++|/(?!>)|\"[^\"]*\"|'[^']*')*+)?/>"
-    r"|<(script|style|noscript|template|title|svg|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<skipped>script|style|noscript|template|title|svg|textarea|select)(?=[\s/>])[^>]*>"
+    r".*?(?:</(?P=skipped)\s*>|(?P<element_cut>\Z))"
+    r"|<(?P<closing>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*>",
     re.S | re.I,
 )
@@ -64,30 +65,35 @@ def split_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         parts.clear()
         linked = 0
 
-    for match in MARKUP.finditer(page):
+    # No tag ends after the last ">": what follows is text, unless a comment or script is still open.
+    end = page.rfind(">") + 1
+    cut = page.find("<!--", end)
+    for match in MARKUP.finditer(page, 0, end):
         if match.start() > at:
             parts.append(page[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
-        tag = (match[3] or "").lower()
+        if match["comment_cut"] is not None or match["element_cut"] is not None:
+            cut = end
+        tag = (match["tag"] or "").lower()
         if tag == "a":
-            in_link = not match[2]
-        if tag in INLINE or not tag and not match[1]:
+            in_link = not match["closing"]
+        if tag in INLINE or not tag and not match["skipped"]:
             continue
-        if tag == "br" or match[1]:
+        if tag == "br" or match["skipped"]:
             parts.append(" ")
             continue
         flush()
-        if match[2]:
+        if match["closing"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
         elif tag not in VOID:
             if stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag == "li":
                 stack.pop()
-            own = " ".join(map("".join, NAMES.findall(match[4]))).lower() if match[4] else ""
+            own = " ".join(map("".join, NAMES.findall(match["attributes"]))).lower()
             stack.append((tag, (f"<{tag}>", *filter(None, re.split("[^a-z]+", own)))))
-    parts.append(page[at:])
+    parts.append(page[at:] if cut < 0 else page[at:cut])
     flush()
     return blocks
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -174,6 +175,20 @@ def test_text_after_an_icon_stays(tag):
     assert [text for _, text, _ in blocks] == ["before", "after"]
 
 
+@pytest.mark.parametrize("tag", ['<div "', "<svg ", "<a ", "<!-- ", "<p>x</p><b '"])
+def test_broken_markup_takes_linear_time(tag):
+    start = time.process_time()
+    main_text.split_blocks(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 5
+
+
+def test_text_after_the_last_tag():
+    texts = lambda page: [text for _, text, _ in main_text.split_blocks(page)]
+    assert texts("<p>a</p>b <c") == ["a", "b <c"]
+    assert texts("<p>a</p>b<!-- c") == ["a", "b"]
+    assert texts("<p>a</p><!-- <b> c") == texts("<p>a</p><script>if (1 > 0) c") == ["a"]
+
+
 def test_licences(spark):
     texts = ["Intro\nReleased under the MIT License.", "He lost his driving license.", None]
     found = license_scan.find_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
