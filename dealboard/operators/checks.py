@@ -17,7 +17,7 @@ from dealboard.functions.periods import (
     local_date,
     stamp_of_date,
 )
-from dealboard.operators.joins import skew_safe_join
+from dealboard.operators.joins import key_splits, skew_safe_join
 from dealboard.schemas import BookingKind
 from dealboard.sources.tables import Tables
 
@@ -142,9 +142,9 @@ def unreported(bookings: DataFrame, tables: Tables, kind: BookingKind, offer_rea
     place_info = places.join(provinces, "_province_id", "left").select(
         "place_id", "_place", F.coalesce("_province", F.lit(False)).alias("_province")
     )
-    joined = skew_safe_join(bookings, place_info, "place_id", "left")
-    joined = skew_safe_join(joined, businesses, "business_id", "left")
-    joined = skew_safe_join(joined, offers, kind.offer_col, "left")
+    joined = bookings
+    for dimension, key in ((place_info, "place_id"), (businesses, "business_id"), (offers, kind.offer_col)):
+        joined = skew_safe_join(joined, dimension, key, "left", splits=key_splits(bookings, [key]))
     null_key = F.col("business_id").isNull() | F.col("place_id").isNull() | F.col(kind.offer_col).isNull()
     reason = (
         F.when(null_key, "null_key")

@@ -43,16 +43,22 @@ def _with_splits(rows: DataFrame, splits: DataFrame, keys: list[str], name: str)
 
 
 def skew_safe_join(
-    big: DataFrame, small: DataFrame, key: str | list[str], how: str, partitions: int | None = None
+    big: DataFrame,
+    small: DataFrame,
+    key: str | list[str],
+    how: str,
+    partitions: int | None = None,
+    splits: DataFrame | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the large keys of ``big`` split.
 
-    ``small`` must hold at most one row per key, as a dimension does.
+    ``small`` must hold at most one row per key, as a dimension does. In a chain of joins, pass the
+    ``key_splits`` of the first rows, so that no join is computed again to count its keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     keys = [key] if isinstance(key, str) else key
-    splits = key_splits(big, keys, partitions=partitions)
+    splits = key_splits(big, keys, partitions=partitions) if splits is None else splits
     spread = _with_splits(big, splits, keys, SPLITS).withColumn(SALT, _bucket(big.columns, SPLITS)).drop(SPLITS)
     copies = _with_splits(small, splits, keys, SPLITS).withColumn(SALT, _all_buckets(SPLITS)).drop(SPLITS)
     return spread.join(copies, [*keys, SALT], how).drop(SALT)
