@@ -23,11 +23,12 @@ from dealboard.plans import (
     repair_jobs,
     report_jobs,
     stream_jobs,
+    summary_jobs,
 )
 from dealboard.session import build_session
 
 JOB_MODULES = (
-    fact_jobs, repair_jobs, report_jobs, publication_jobs, merchant_jobs, check_jobs, load_jobs, stream_jobs
+    fact_jobs, repair_jobs, report_jobs, publication_jobs, merchant_jobs, summary_jobs, check_jobs, load_jobs, stream_jobs,
 )
 
 

@@ -13,35 +13,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealboard.functions.flags import has_code, is_done
-from dealboard.functions.periods import DAY, local_date
+from dealboard.functions.periods import DAY, MONTH, SECONDS_PER_DAY, epoch_seconds, local_date
 from dealboard.operators.facts import keyed_bookings, place_provinces, stamped_bookings
 from dealboard.operators.joins import skew_safe_join
 from dealboard.operators.metrics import group_measures, merge_user_measures, user_measures
-from dealboard.schemas import DEAL_KIND, RESERVATION_KIND
+from dealboard.schemas import DEAL_KIND, RESERVATION_KIND, BookingKind
 from dealboard.sources.tables import Tables
 
 KINDS = (DEAL_KIND, RESERVATION_KIND)
 WEEK_DAYS = 7
 
 
+def booking_measures(kind: BookingKind) -> dict[str, Column]:
+    """What one booking adds to a fact's additive measures, and 1 for the booking itself."""
+    has_id = F.col("id").isNotNull() if kind is DEAL_KIND else has_code()
+    used = is_done() if kind is DEAL_KIND else has_code() & is_done()
+    return {"rows": F.lit(1), "booked": has_id.cast("int"), "used": used.cast("int")}
+
+
 def user_activity(tables: Tables, grain: str, zone: str, first=None, last=None) -> DataFrame:
     """Counted bookings of both kinds per place, user and period.
 
-    Columns ``<kind>_rows``, ``<kind>_booked`` and ``<kind>_used`` per kind, 0 where there are none.
-    Places without a known province are left out.
+    Columns ``<kind>_rows``, ``<kind>_booked`` and ``<kind>_used`` per kind, 0 where there are none,
+    and the place's ``province_id``. Places without a known province are left out.
     """
     sides = []
     for kind in KINDS:
         rows = stamped_bookings(tables.bookings(kind), kind, grain, zone, first, last)
-        has_id = F.col("id").isNotNull() if kind is DEAL_KIND else has_code()
-        used = is_done() if kind is DEAL_KIND else has_code() & is_done()
-        own = {"rows": F.lit(1), "booked": has_id.cast("int"), "used": used.cast("int")}
+        own = booking_measures(kind)
         flags = [(own[m] if k is kind else F.lit(0)).alias(f"{k.name}_{m}") for k in KINDS for m in own]
         sides.append(rows.select("business_id", "place_id", "user_id", "created_at", *flags))
     both = sides[0].unionByName(sides[1])
     sums = [F.sum(c).alias(c) for c in both.columns[4:]]
-    known = place_provinces(tables.places(), tables.provinces()).select("place_id")
-    return both.groupBy("business_id", "place_id", "user_id", "created_at").agg(*sums).join(known, "place_id", "left_semi")
+    known = place_provinces(tables.places(), tables.provinces()).select("place_id", "province_id")
+    return both.groupBy("business_id", "place_id", "user_id", "created_at").agg(*sums).join(known, "place_id")
 
 
 def _total(measure: str) -> Column:
@@ -68,6 +73,85 @@ def customer_months(activity: DataFrame) -> DataFrame:
     )
 
 
+LEVELS = {
+    "programme": (),
+    "province": ("province_id",),
+    "business": ("province_id", "business_id"),
+    "place": ("province_id", "business_id", "place_id"),
+}
+
+
+def programme_levels(activity: DataFrame) -> DataFrame:
+    """Per month and group of every level: volumes by kind, and distinct users, businesses and places.
+
+    A user's groups of a month are put in order once. The user then counts at each level where its group
+    differs from the one before, so the users of all levels come from sums, and no row is copied per level.
+    """
+    # Rows without a user count nowhere; they are spread by place instead of meeting in one group.
+    own_groups = Window.partitionBy(
+        "created_at", "user_id", F.when(F.col("user_id").isNull(), F.col("place_id"))
+    ).orderBy(*LEVELS["place"])
+
+    def enters(keys: tuple[str, ...]) -> Column:
+        same = reduce(Column.__and__, (F.col(k) == F.lag(k).over(own_groups) for k in keys), F.row_number().over(own_groups) > 1)
+        return (F.col("user_id").isNotNull() & ~same).cast("long")
+
+    volumes = [f"{kind.name}_{m}" for kind in KINDS for m in ("booked", "used")]
+    entries = [f"{level}_users" for level in LEVELS]
+    seen = activity.select("created_at", *LEVELS["place"], *volumes, *(enters(k).alias(f"{n}_users") for n, k in LEVELS.items()))
+    groups = seen.groupBy("created_at", *LEVELS["place"]).agg(*(F.sum(c).alias(c) for c in volumes + entries))
+    # Keys are never NULL, so a level is known by the ids it leaves out.
+    level = F.when(F.col("province_id").isNull(), "programme").when(F.col("business_id").isNull(), "province")
+    level = level.when(F.col("place_id").isNull(), "business").otherwise("place")
+    counted = groups.withColumns({"a_business": F.col("business_id"), "a_place": F.col("place_id")})
+    summed = counted.groupingSets(
+        [[F.col("created_at"), *map(F.col, keys)] for keys in LEVELS.values()], "created_at", *LEVELS["place"]
+    ).agg(
+        *(F.sum(c).alias(c) for c in volumes + entries),
+        F.count_distinct("a_business").alias("businesses"),
+        F.count_distinct("a_place").alias("places"),
+    )
+    users = reduce(lambda rest, n: F.when(F.col("level") == n, F.col(f"{n}_users")).otherwise(rest), LEVELS, F.lit(None))
+    return summed.withColumn("level", level).select(
+        "created_at", "level", *LEVELS["place"], *volumes, users.alias("users"), "businesses", "places"
+    )
+
+
+def follow_ups(tables: Tables, zone: str) -> DataFrame:
+    """Per business and month: reservations, and those whose customer later books a deal there.
+
+    Both logs are first reduced to one row per business, user and second. The next deal is then looked
+    for within the day, and only where the day has none among the first deals of the user's later days.
+    So a group holds at most a day's seconds, or one row per day, however often a user books.
+    """
+    known = place_provinces(tables.places(), tables.provinces()).select("place_id")
+    who, no = ["business_id", "user_id"], F.lit(None).cast("long")
+
+    def counted(kind: BookingKind) -> DataFrame:
+        rows = tables.bookings(kind).where(F.col("user_id").isNotNull()).withColumn("at", F.col("created_at"))
+        stamped = stamped_bookings(rows, kind, MONTH, zone).select(*who, "place_id", "created_at", "at")
+        return skew_safe_join(stamped, known, "place_id", "left_semi")
+
+    reserved = counted(RESERVATION_KIND).select(*who, F.col("at").alias("second"), "created_at", F.lit(1).alias("n"), no.alias("deal"))
+    deals = counted(DEAL_KIND).select(*who, epoch_seconds(F.col("at"), True).cast("long").alias("second"), no.alias("created_at"), F.lit(0).alias("n"), F.col("at").alias("deal"))
+    seconds = reserved.unionByName(deals).groupBy(*who, "second").agg(
+        F.max("created_at").alias("created_at"), F.sum("n").alias("n"), F.min("deal").alias("deal")
+    ).withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
+    later_days = Window.partitionBy(*who).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = seconds.groupBy(*who, "day").agg(F.min("deal").alias("first_deal"))
+    after = days.select(*who, "day", F.min("first_deal").over(later_days).alias("deal_after"))
+    rest_of_day = Window.partitionBy(*who, "day").orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, 0)
+    found = seconds.withColumn("deal", F.min("deal").over(rest_of_day)).where("n > 0").join(after, [*who, "day"])
+    # Mistaken times can lie very far apart, so delays are summed as decimals.
+    delay = F.coalesce("deal", "deal_after").cast("decimal(20,0)") - F.col("second").cast("decimal(17,0)") * 1000
+    followed = F.coalesce(F.sum(F.when(delay.isNotNull(), F.col("n"))), F.lit(0))
+    return found.groupBy("business_id", "created_at").agg(
+        F.sum("n").alias("reservations"),
+        followed.alias("followed"),
+        (F.sum(delay * F.col("n")).cast("double") / F.nullif(followed, F.lit(0)) / 1000).alias("mean_delay"),
+    )
+
+
 def activity_changes(activity: DataFrame, zone: str) -> DataFrame:
     """Per business and day: that day's figures, and how those of the trailing week change.
 

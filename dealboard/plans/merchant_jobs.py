@@ -12,6 +12,7 @@ from dealboard.operators import merchants
 from dealboard.operators.facts import period_bookings
 from dealboard.plans import defaults, fact_jobs
 from dealboard.plans.common import work_dir
+from dealboard.schemas import DEAL_KIND, RESERVATION_KIND
 from dealboard.sources.tables import Tables
 
 
@@ -46,6 +47,16 @@ def merchant_customer_months(spark: SparkSession, tables_dir: str, zone: str = d
     return merchants.customer_months(merchants.user_activity(Tables(spark, tables_dir), MONTH, zone))
 
 
+def programme_overview(spark: SparkSession, tables_dir: str, zone: str = defaults.ZONE) -> DataFrame:
+    """Each month's volumes and distinct customers, businesses and places: in all, and by province, business and place."""
+    return merchants.programme_levels(merchants.user_activity(Tables(spark, tables_dir), MONTH, zone))
+
+
+def reservation_deal_follow_up(spark: SparkSession, tables_dir: str, zone: str = defaults.ZONE) -> DataFrame:
+    """How many of each merchant's monthly reservations the customer follows with a deal booking, and how soon."""
+    return merchants.follow_ups(Tables(spark, tables_dir), zone)
+
+
 def province_place_ranking(
     spark: SparkSession, tables_dir: str, month: str = defaults.REPORT_MONTH, zone: str = defaults.ZONE
 ) -> DataFrame:
@@ -83,25 +94,55 @@ def expired_deal_closing_report(
 # ----------------------------------------------------------------------------
 
 
-def counted_bookings_sql(deal_stamp: str, reservation_stamp: str) -> str:
+def counted_bookings_sql(
+    deal_stamp: str,
+    reservation_stamp: str,
+    deals: str = DEAL_KIND.booking_table,
+    reservations: str = RESERVATION_KIND.booking_table,
+) -> str:
     """All counted bookings of both kinds with their stamp ``st``, province and 0/1 measures."""
     return f"""
 SELECT b.*, p.province_id FROM (
-  SELECT 'deal' AS kind, business_id, place_id, user_id, {deal_stamp} AS st,
+  SELECT 'deal' AS kind, business_id, place_id, deal_id AS offer_id, user_id, status, created_at AS made, {deal_stamp} AS st,
          (id IS NOT NULL)::INT AS booked, COALESCE(status = 'completed', FALSE)::INT AS used
-  FROM dim_3_booked_deal WHERE deal_id IS NOT NULL
+  FROM {deals} WHERE deal_id IS NOT NULL
   UNION ALL
-  SELECT 'reservation', business_id, place_id, user_id, {reservation_stamp},
+  SELECT 'reservation', business_id, place_id, deal_reservation_id, user_id, status, created_at, {reservation_stamp},
          (reservation_code IS NOT NULL)::INT,
          COALESCE(reservation_code IS NOT NULL AND status = 'completed', FALSE)::INT
-  FROM dim_3_booked_reservation WHERE deal_reservation_id IS NOT NULL
+  FROM {reservations} WHERE deal_reservation_id IS NOT NULL
 ) b JOIN dim_2_province_place p ON p.id = b.place_id JOIN dim_province v ON v.id = p.province_id
 WHERE b.business_id IS NOT NULL AND b.st IS NOT NULL
 """
 
 
+_COUNTED_MONTHS = counted_bookings_sql(fact_jobs.counted_month_stamp_sql(1000), fact_jobs.counted_month_stamp_sql(1))
+PROGRAMME_OVERVIEW_SQL = f"""
+SELECT st AS created_at,
+       CASE WHEN GROUPING(province_id) = 1 THEN 'programme' WHEN GROUPING(business_id) = 1 THEN 'province'
+            WHEN GROUPING(place_id) = 1 THEN 'business' ELSE 'place' END AS level,
+       province_id, business_id, place_id,
+       COALESCE(SUM(booked) FILTER (WHERE kind = 'deal'), 0)::BIGINT AS deal_booked,
+       COALESCE(SUM(used) FILTER (WHERE kind = 'deal'), 0)::BIGINT AS deal_used,
+       COALESCE(SUM(booked) FILTER (WHERE kind = 'reservation'), 0)::BIGINT AS reservation_booked,
+       COALESCE(SUM(used) FILTER (WHERE kind = 'reservation'), 0)::BIGINT AS reservation_used,
+       COUNT(DISTINCT user_id) AS users, COUNT(DISTINCT a_business) AS businesses, COUNT(DISTINCT a_place) AS places
+FROM (SELECT *, business_id AS a_business, place_id AS a_place FROM ({_COUNTED_MONTHS}))
+GROUP BY GROUPING SETS ((st), (st, province_id), (st, province_id, business_id), (st, province_id, business_id, place_id))
+"""
+
+FOLLOW_UP_SQL = f"""
+WITH c AS ({_COUNTED_MONTHS}),
+r AS (SELECT business_id, user_id, st, made * 1000 AS made FROM c WHERE kind = 'reservation' AND user_id IS NOT NULL),
+d AS (SELECT DISTINCT business_id, user_id, made FROM c WHERE kind = 'deal' AND user_id IS NOT NULL)
+SELECT r.business_id, r.st AS created_at, COUNT(*) AS reservations, COUNT(d.made) AS followed,
+       AVG(d.made - r.made) / 1000 AS mean_delay
+FROM r ASOF LEFT JOIN d ON d.business_id = r.business_id AND d.user_id = r.user_id AND d.made >= r.made
+GROUP BY r.business_id, r.st
+"""
+
 CUSTOMER_MONTHS_SQL = f"""
-WITH c AS ({counted_bookings_sql(fact_jobs.counted_month_stamp_sql(1000), fact_jobs.counted_month_stamp_sql(1))}),
+WITH c AS ({_COUNTED_MONTHS}),
 firsts AS (SELECT business_id, user_id, MIN(st) AS first_st FROM c WHERE user_id IS NOT NULL GROUP BY ALL)
 SELECT c.business_id, c.st AS created_at,
        COALESCE(SUM(booked) FILTER (WHERE kind = 'deal'), 0)::BIGINT AS deal_booked,

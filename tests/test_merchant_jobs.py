@@ -45,19 +45,25 @@ ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def small_dir(spark):
+def write_tables(spark, tables):
     folder = tempfile.mkdtemp(prefix="merchants-")
-    for name, rows in ROWS.items():
+    for name, rows in tables.items():
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
+@pytest.fixture(scope="module")
+def small_dir(spark):
+    return write_tables(spark, ROWS)
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
         (mj.merchant_activity_trend, mj.ACTIVITY_TREND_SQL),
         (mj.merchant_customer_months, mj.CUSTOMER_MONTHS_SQL),
+        (mj.programme_overview, mj.PROGRAMME_OVERVIEW_SQL),
+        (mj.reservation_deal_follow_up, mj.FOLLOW_UP_SQL),
         (mj.province_place_ranking, mj.PLACE_RANKING_SQL),
         (mj.expired_deal_closing_report, mj.EXPIRED_DEAL_CLOSING_SQL),
     ],
@@ -100,3 +106,38 @@ def test_user_of_two_places_counts_once_for_the_deal(spark, small_dir):
         (11, 1, 1, 1, 1, "North", "Lunch", "Two", "Alpha"),
     ]
     assert mj.expired_deal_closing_report(spark, small_dir, day="2024-01-31", business_id=2).count() == 0
+
+
+def test_users_and_businesses_count_once_at_each_level(spark, small_dir):
+    found = mj.programme_overview(spark, small_dir).where(f"created_at = {FEBRUARY}")
+    assert spark_rows(found.drop("created_at")) == [
+        ("business", 1, 1, None, 1, 1, 0, 0, 2, 1, 1),
+        ("business", 1, 2, None, 1, 0, 0, 0, 1, 1, 1),
+        ("place", 1, 1, 10, 1, 1, 0, 0, 2, 1, 1),
+        ("place", 1, 2, 13, 1, 0, 0, 0, 1, 1, 1),
+        ("programme", None, None, None, 2, 1, 0, 0, 2, 2, 2),
+        ("province", 1, None, None, 2, 1, 0, 0, 2, 2, 2),
+    ]
+
+
+def test_delay_runs_to_the_next_deal_of_any_later_day(spark):
+    # Made-up bookings of user 7: two deals in the first reservation's second and one in the next month.
+    deals = [
+        (1, 1, 10, 100, 7, "pending", at(3) + 250),
+        (2, 1, 11, 100, 7, "pending", at(3) + 900),
+        (3, 1, 11, 100, 7, None, at(40)),
+        (4, 2, 10, 100, 7, None, at(5)),
+        (5, 1, 12, 100, 7, None, at(6)),
+        (6, 1, 10, 100, None, None, at(50)),
+    ]
+    reserved = [
+        (1, 10, 500, 7, None, None, at(3, False)),
+        (1, 10, 500, 7, None, None, at(3, False)),
+        (1, 10, 500, 7, "R", None, at(3, False) + 1),
+        (1, 10, 500, 7, "R", None, at(41, False)),
+        (1, 10, 500, None, "R", None, at(3, False)),
+    ]
+    folder = write_tables(spark, ROWS | {"dim_3_booked_deal": deals, "dim_3_booked_reservation": reserved})
+    mean_delay = (0.25 + 0.25 + 37 * DAY_SECONDS - 1) / 3
+    found = spark_rows(mj.reservation_deal_follow_up(spark, folder))
+    assert found == [(1, JANUARY, 3, 3, round(mean_delay, 6)), (1, FEBRUARY, 1, 0, None)]
