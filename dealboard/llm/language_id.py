@@ -36,6 +36,11 @@ class LanguageModel:
     def bits(self) -> int:
         return int(self.log_prob.shape[0]).bit_length() - 1
 
+    @property
+    def usual_fit(self) -> np.ndarray:
+        """Mean log probability of an n-gram of each language's own texts."""
+        return (np.exp(self.log_prob[1:]) * self.log_prob[1:]).sum(axis=0, dtype=np.float64)
+
 
 @functools.cache
 def _letters() -> np.ndarray:
@@ -86,16 +91,21 @@ def train(
     labelled: DataFrame,
     text_column: str = "text",
     lang_column: str = "lang",
+    id_column: str = "doc_id",
     docs_per_language: int = 3000,
     bits: int = 15,
     smoothing: float = 0.1,
 ) -> LanguageModel:
     """Fits the model on about ``docs_per_language`` labelled documents of each language.
 
-    The sample is chosen by a hash of the text, so reruns agree. Rows without a language
-    are ignored; an empty table gives a model without languages.
+    The sample is chosen by a hash of id and text: reruns agree, and copies of a text are drawn one by
+    one. Rows without a language are ignored; an empty table gives a model without languages.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
+    rows = labelled.select(
+        F.col(text_column).alias("text"),
+        F.col(lang_column).cast("string").alias("lang"),
+        F.xxhash64(id_column, text_column).alias("hash"),
+    )
     rows = rows.where("lang IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
@@ -104,7 +114,7 @@ def train(
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, docs_per_language / n))).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    draw = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -122,6 +132,7 @@ def train(
 
     counts = (
         rows.where(draw < share)
+        .select("text", "lang")
         .mapInArrow(count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
@@ -137,12 +148,9 @@ def train(
     return LanguageModel(languages, np.log(known / known.sum()), log_prob.astype(np.float32))
 
 
-def predict_batch(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
-    """The most probable language of each text and its probability.
-
-    A text without letters, and any text when no language was learned, is ``und`` with 0.
-    """
-    likelihood = np.zeros((len(texts), len(model.languages)))
+def _likelihoods(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's log probability in every language, how many n-grams it has, and whether it has letters."""
+    likelihood, sizes = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), dtype=np.int64)
     has_letters = np.zeros(len(texts), dtype=bool)
     for owners, parts in _pieces(texts):
         grams, starts, letters = _hash_grams(parts, model.bits)
@@ -151,6 +159,16 @@ def predict_batch(model: LanguageModel, texts: list[str | None]) -> tuple[list[s
             for row in grams:
                 sums = np.add.reduceat(model.log_prob[row], starts, axis=0, dtype=np.float64)
                 np.add.at(likelihood, owners, sums)
+                np.add.at(sizes, owners, np.add.reduceat(row > 0, starts, dtype=np.int64))
+    return likelihood, sizes, has_letters
+
+
+def predict_batch(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    """The most probable language of each text and its probability.
+
+    A text without letters, and any text when no language was learned, is ``und`` with 0.
+    """
+    likelihood, _, has_letters = _likelihoods(model, texts)
     if not model.languages:
         return [UNDETERMINED] * len(texts), [0.0] * len(texts)
     likelihood += model.log_prior
@@ -185,29 +203,42 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted language of all documents, learned from three quarters of the labelled ones."""
+    """Predicted language of all documents, learned from three quarters of the labelled ones.
+
+    Null texts and texts without letters are ``und`` with score 0. Equal texts get equal predictions.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", in_fold("doc_id", 4, 2))
     model = train(docs.where(~F.col("held_out")))
     return identify(docs, model, ["doc_id", "held_out"])
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is determined with at least ``min_score``.
+def is_identified(model: LanguageModel, texts: list[str | None], max_gap: float) -> np.ndarray:
+    """Whether each text fits a learned language, by its mean log probability per n-gram.
 
-    The model learns from the language labels of ``docs``. All columns are kept. Without any
-    label there is nothing to decide by, and only texts without letters are dropped.
+    That of the best language may lie ``max_gap`` nats below what is usual for the language's own texts.
+    Unlike a text's probability among the languages, it doesn't approach 1 with length, so texts in a
+    language that was not learned are told apart. After a few kilobytes of labelled text, nothing is usual yet and nearly
+    all texts fit; without any, all do. Texts without letters never fit.
     """
-    model = train(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    likelihood, sizes, has_letters = _likelihoods(model, texts)
+    if not model.languages:
+        return has_letters
+    fit = likelihood / np.maximum(sizes, 1)[:, None]
+    best = (likelihood + model.log_prior).argmax(axis=1)
+    return has_letters & (fit[np.arange(len(texts)), best] >= model.usual_fit[best] - max_gap)
+
+
+def keep_identified(docs: DataFrame, max_gap: float = 2.25) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages that ``docs`` are labelled with.
+
+    Null, empty and letterless texts are dropped, and so are texts in other languages; see
+    ``is_identified``. Labels only serve to learn the languages. All columns are kept, and repeated
+    rows are decided alike.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            texts = batch["text"].to_pylist()
-            if shared.value.languages:
-                names, scores = predict_batch(shared.value, texts)
-                kept = [n != UNDETERMINED and s >= min_score for n, s in zip(names, scores)]
-            else:
-                kept = [any(map(str.isalpha, t or "")) for t in texts]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            yield batch.filter(pa.array(is_identified(shared.value, batch["text"].to_pylist(), max_gap)))
 
     return docs.mapInArrow(keep, docs.schema)
