@@ -19,7 +19,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told."""
+    """Drops documents without letters, and those in none of the languages that documents are labelled with."""
     return language_id.keep_identified(docs)
 
 
