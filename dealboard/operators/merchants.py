@@ -2,12 +2,13 @@
 
 They count the bookings behind the facts: keys present, a period that counts them, and a place
 whose province exists. Users are distinct and exact at every level. Bookings are always summed
-per user first, so no task holds all bookings of a large merchant, and joins meet sums only.
+per user first, so no task holds all bookings of a large merchant.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from dealboard.sources.tables import Tables
 
 KINDS = (DEAL_KIND, RESERVATION_KIND)
 WEEK_DAYS = 7
+TASK_BOOKINGS = 500_000
 
 
 def booking_measures(kind: BookingKind) -> dict[str, Column]:
@@ -31,11 +33,29 @@ def booking_measures(kind: BookingKind) -> dict[str, Column]:
     return {"rows": F.lit(1), "booked": has_id.cast("int"), "used": used.cast("int")}
 
 
-def user_activity(tables: Tables, grain: str, zone: str, first=None, last=None) -> DataFrame:
-    """Counted bookings of both kinds per place, user and period.
+def task_count(tables: Tables) -> int:
+    """How many tasks share out both booking logs, so that a task's load does not grow with the logs."""
+    bookings = sum(tables.bookings(kind).count() for kind in KINDS)
+    return max(tables.spark.sparkContext.defaultParallelism, ceil(bookings / TASK_BOOKINGS))
 
-    Columns ``<kind>_rows``, ``<kind>_booked`` and ``<kind>_used`` per kind, 0 where there are none,
-    and the place's ``province_id``. Places without a known province are left out.
+
+def user_activity(
+    tables: Tables,
+    grain: str,
+    zone: str,
+    first=None,
+    last=None,
+    keys: tuple[str, ...] = ("business_id",),
+    together: str = "business_id",
+    tasks: int | None = None,
+) -> DataFrame:
+    """Counted bookings of both kinds per user, period and ``keys``.
+
+    Columns ``<kind>_rows``, ``<kind>_booked`` and ``<kind>_used`` per kind, 0 where there are none.
+    Places without a known province are left out. ``keys`` may name the place and its ``province_id``.
+
+    A user's rows of one ``together`` value share a task, so windows over them need no other shuffle.
+    Rows without a user belong to nobody: ``apart`` spreads them by place and period, and is NULL for users.
     """
     sides = []
     for kind in KINDS:
@@ -46,7 +66,11 @@ def user_activity(tables: Tables, grain: str, zone: str, first=None, last=None)
     both = sides[0].unionByName(sides[1])
     sums = [F.sum(c).alias(c) for c in both.columns[4:]]
     known = place_provinces(tables.places(), tables.provinces()).select("place_id", "province_id")
-    return both.groupBy("business_id", "place_id", "user_id", "created_at").agg(*sums).join(known, "place_id")
+    apart = F.when(F.col("user_id").isNull(), F.xxhash64("place_id", "created_at"))
+    groups = list(dict.fromkeys([*keys, "user_id", "apart", "created_at"]))
+    placed = both.join(known, "place_id").withColumn("apart", apart).select(*groups, *both.columns[4:])
+    dealt = placed.repartition(tasks or task_count(tables), together, "user_id", "apart")
+    return dealt.groupBy(*groups).agg(*sums)
 
 
 def _total(measure: str) -> Column:
@@ -87,10 +111,7 @@ def programme_levels(activity: DataFrame) -> DataFrame:
     A user's groups of a month are put in order once. The user then counts at each level where its group
     differs from the one before, so the users of all levels come from sums, and no row is copied per level.
     """
-    # Rows without a user count nowhere; they are spread by place instead of meeting in one group.
-    own_groups = Window.partitionBy(
-        "created_at", "user_id", F.when(F.col("user_id").isNull(), F.col("place_id"))
-    ).orderBy(*LEVELS["place"])
+    own_groups = Window.partitionBy("created_at", "user_id", "apart").orderBy(*LEVELS["place"])
 
     def enters(keys: tuple[str, ...]) -> Column:
         same = reduce(Column.__and__, (F.col(k) == F.lag(k).over(own_groups) for k in keys), F.row_number().over(own_groups) > 1)
@@ -160,12 +181,10 @@ def activity_changes(activity: DataFrame, zone: str) -> DataFrame:
     its end. So no booking is copied to the days of its week.
     """
     day = F.unix_date(local_date(F.col("created_at"), zone))
-    daily = (
-        activity.withColumn("day", day)
-        .groupBy("business_id", "user_id", "day")
-        .agg(F.sum(_total("rows")).alias("rows"), F.sum(_total("booked")).alias("booked"))
+    daily = activity.select(
+        "business_id", "user_id", "apart", day.alias("day"), _total("rows").alias("rows"), _total("booked").alias("booked")
     )
-    own_days = Window.partitionBy("business_id", "user_id").orderBy("day")
+    own_days = Window.partitionBy("business_id", "user_id", "apart").orderBy("day")
     known = F.col("user_id").isNotNull()
     apart = lambda gap: (known & F.coalesce(gap >= WEEK_DAYS, F.lit(True))).cast("int")
     spans = daily.select(
@@ -186,20 +205,26 @@ def activity_changes(activity: DataFrame, zone: str) -> DataFrame:
     return changes.groupBy("business_id", "day").agg(*(F.sum(c).alias(c) for c in changes.columns[2:]))
 
 
-def activity_trend(changes: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    """One row per business and day whose week holds a booking, from ``activity_changes``.
+def activity_weeks(changes: DataFrame, tasks: int) -> DataFrame:
+    """The trailing week's figures from each day of ``activity_changes`` up to the next, ``next_day``.
 
-    The running sums go over a business's days, however many bookings those hold. ``first`` and
-    ``last`` are day numbers.
+    The running sums go over a business's days, however many bookings those hold.
     """
     days = Window.partitionBy("business_id").orderBy("day")
-    running = changes.select(
-        "business_id", "day", "booked", "users",
+    return changes.repartition(tasks, "business_id").select(
+        "business_id", "day", "rows", "booked", "users",
         *(F.sum(f"{m}_change").over(days).alias(f"{m}_week") for m in ("rows", "booked", "users")),
         F.lead("day").over(days).alias("next_day"),
     ).where("rows_week > 0")
+
+
+def activity_trend(weeks: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """One row per business and day whose week holds a booking, from ``activity_weeks``.
+
+    ``first`` and ``last`` are day numbers.
+    """
     # Between two changes the week's figures stay the same.
-    filled = running.withColumn("on", F.explode(F.sequence("day", F.col("next_day") - 1)))
+    filled = weeks.withColumn("on", F.explode(F.sequence("day", F.col("next_day") - 1)))
     if first is not None:
         filled = filled.where(F.col("on") >= first)
     if last is not None:

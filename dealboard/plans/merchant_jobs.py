@@ -31,15 +31,17 @@ def merchant_activity_trend(
     """Each merchant's bookings and distinct customers, day by day and over the trailing week.
 
     Without dates, the range runs from the earliest to the latest counted booking of any merchant. The
-    daily changes are stored in ``out_dir``, as the last day is only known once all are summed.
+    weeks' figures are stored in ``out_dir``, as the last day is only known once all are summed.
     """
+    tables = Tables(spark, tables_dir)
+    tasks = merchants.task_count(tables)
     start = None if first is None else as_date(first) - dt.timedelta(days=merchants.WEEK_DAYS - 1)
-    activity = merchants.user_activity(Tables(spark, tables_dir), DAY, zone, start, last)
-    folder = work_dir(spark, "activity-changes", out_dir)
-    merchants.activity_changes(activity, zone).write.mode("overwrite").parquet(folder)
-    changes = spark.read.parquet(folder)
-    end = day_number(last) if last is not None else changes.where("rows > 0").agg(F.max("day")).first()[0]
-    return merchants.activity_trend(changes, day_number(first), end)
+    activity = merchants.user_activity(tables, DAY, zone, start, last, tasks=tasks)
+    folder = work_dir(spark, "activity-weeks", out_dir)
+    merchants.activity_weeks(merchants.activity_changes(activity, zone), tasks).write.mode("overwrite").parquet(folder)
+    weeks = spark.read.parquet(folder)
+    end = day_number(last) if last is not None else weeks.where("rows > 0").agg(F.max("day")).first()[0]
+    return merchants.activity_trend(weeks, day_number(first), end)
 
 
 def merchant_customer_months(spark: SparkSession, tables_dir: str, zone: str = defaults.ZONE) -> DataFrame:
@@ -49,7 +51,10 @@ def merchant_customer_months(spark: SparkSession, tables_dir: str, zone: str = d
 
 def programme_overview(spark: SparkSession, tables_dir: str, zone: str = defaults.ZONE) -> DataFrame:
     """Each month's volumes and distinct customers, businesses and places: in all, and by province, business and place."""
-    return merchants.programme_levels(merchants.user_activity(Tables(spark, tables_dir), MONTH, zone))
+    activity = merchants.user_activity(
+        Tables(spark, tables_dir), MONTH, zone, keys=merchants.LEVELS["place"], together="created_at"
+    )
+    return merchants.programme_levels(activity)
 
 
 def reservation_deal_follow_up(spark: SparkSession, tables_dir: str, zone: str = defaults.ZONE) -> DataFrame:

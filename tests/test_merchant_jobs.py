@@ -6,9 +6,13 @@ import tempfile
 
 import pytest
 from conftest import assert_same_rows, spark_rows
+from pyspark.sql import functions as F
 
+from dealboard.functions.periods import DAY
+from dealboard.operators import merchants
 from dealboard.plans import merchant_jobs as mj
 from dealboard.schemas import TABLE_SCHEMAS
+from dealboard.sources.tables import Tables
 
 DAY_SECONDS = 86_400
 JAN_1 = 1_704_067_200  # 2024-01-01 00:00 UTC
@@ -141,3 +145,11 @@ def test_delay_runs_to_the_next_deal_of_any_later_day(spark):
     mean_delay = (0.25 + 0.25 + 37 * DAY_SECONDS - 1) / 3
     found = spark_rows(mj.reservation_deal_follow_up(spark, folder))
     assert found == [(1, JANUARY, 3, 3, round(mean_delay, 6)), (1, FEBRUARY, 1, 0, None)]
+
+
+def test_larger_logs_get_more_tasks_instead_of_larger_ones(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(merchants, "TASK_BOOKINGS", 4_000)
+    activity = merchants.user_activity(Tables(spark, sample_dir), DAY, "UTC")
+    rows = F.sum(F.col("deal_rows") + F.col("reservation_rows"))
+    loads = [r[1] for r in activity.groupBy(F.spark_partition_id()).agg(rows).collect()]
+    assert sum(loads) > 60_000 and max(loads) < 8_000
