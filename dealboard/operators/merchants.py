@@ -81,12 +81,10 @@ def customer_months(activity: DataFrame) -> DataFrame:
     """Per business and month: volumes by kind, and how many customers were new or came back.
 
     A user's first month at a business comes from a window over the user's own months, of which
-    there are few; rows without a user are summed per month before.
+    there are few.
     """
-    measures = [f"{kind.name}_{m}" for kind in KINDS for m in ("rows", "booked", "used")]
-    monthly = activity.groupBy("business_id", "user_id", "created_at").agg(*(F.sum(m).alias(m) for m in measures))
-    own_months = Window.partitionBy("business_id", "user_id")
-    seen = monthly.withColumn("new", F.col("created_at") == F.min("created_at").over(own_months))
+    own_months = Window.partitionBy("business_id", "user_id", "apart")
+    seen = activity.withColumn("new", F.col("created_at") == F.min("created_at").over(own_months))
     known = F.col("user_id").isNotNull()
     return seen.groupBy("business_id", "created_at").agg(
         *(F.sum(f"{kind.name}_{m}").alias(f"{kind.name}_{m}") for kind in KINDS for m in ("booked", "used")),

@@ -8,6 +8,7 @@ from dealboard.functions.periods import DAY, MONTH, stamp
 from dealboard.operators.facts import build_period_facts, build_range_facts
 from dealboard.operators.reports import enrich, nest
 from dealboard.plans.fact_jobs import deal_fact_backfill
+from dealboard.plans.merchant_jobs import merchant_customer_months
 from dealboard.schemas import DEAL_KIND, RESERVATION_KIND
 from dealboard.sources.fact_store import FactStore
 from dealboard.sources.tables import Tables
@@ -74,3 +75,9 @@ def test_open_backfill_keeps_facts_older_than_the_bookings(spark, sample_dir):
     store.seed(old)
     deal_fact_backfill(spark, sample_dir, store_dir=store_dir)
     assert store.read().where("created_at < 1704067199 AND created_at > 100000000").count() == old.count() > 0
+
+
+def test_customers_are_summed_and_dated_after_one_shuffle(spark, sample_dir):
+    plan = plan_text(merchant_customer_months(spark, sample_dir))
+    by_user = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(") and "user_id" in line]
+    assert len(by_user) == 1
