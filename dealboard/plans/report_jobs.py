@@ -239,11 +239,11 @@ def deal_report_backfill(
     """
     tables = Tables(spark, tables_dir)
     facts = build_range_facts(tables, DEAL_KIND, first, last, DAY, zone)
-    reports = nest(enrich(facts, tables, DEAL_KIND), DEAL_KIND, ("created_at",))
     folder = work_dir(spark, "deal-report-archive", out_dir)
     archive = FactStore(spark, folder, StructType.fromDDL(DEAL_ARCHIVE))
     lo, hi = (None if day is None else period_bounds(day, DAY, zone)[1] for day in (first, last))
-    built = archive.replace_range(reports, lo, hi)
+    as_reports = lambda named: nest(named, DEAL_KIND, ("created_at",))
+    built = archive.replace_range(enrich(facts, tables, DEAL_KIND), lo, hi, as_reports)
     return archive.read_stamps(built).select("business_id", "deal_id", "created_at", "places")
 
 

@@ -20,7 +20,7 @@ Plain Parquet has no transactions, so one writer per store at a time is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -139,17 +139,18 @@ class FactStore:
             STAMP
         ).parquet(self.path)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Compute ``rows`` once into a staging table in the shared checkpoint folder.
 
         This cuts the lineage, so rows derived from the store can overwrite it,
         and later steps reuse the result instead of recomputing it. (An RDD
-        checkpoint would compute the plan twice unless cached first.)
+        checkpoint would compute the plan twice unless cached first.) ``schema`` defaults to the store's.
         """
+        schema = schema or self.schema
         staging = f"{shared_dir(self.spark)}/dealboard-staging/{uuid.uuid4().hex}"
-        rows.select(*self.columns).write.parquet(staging)
+        rows.select(*schema.names).write.parquet(staging)
         self._staged.append(staging)
-        return self.spark.read.schema(self.schema).parquet(staging).select(*self.columns)
+        return self.spark.read.schema(schema).parquet(staging).select(*schema.names)
 
     def release_staging(self) -> None:
         """Delete the staging tables this store wrote, once no plan reads them any more."""
@@ -209,16 +210,19 @@ class FactStore:
                 raise
             return []
 
-    def _swap_in(self, rows: DataFrame, stamps: Iterable[int] | None) -> None:
-        """Replace the partitions of ``stamps`` by stored ``rows``."""
+    def _swap_in(
+        self, rows: DataFrame, stamps: Iterable[int] | None, shape: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Replace the partitions of ``stamps`` by stored ``rows``, or by what ``shape`` makes of them."""
         present = {r[0] for r in rows.select(STAMP).distinct().collect()}
         wanted = present if stamps is None else {int(s) for s in stamps}
         keep = present & wanted
         if keep:
             if keep != present:
                 rows = rows.where(F.col(STAMP).isin(sorted(keep)))
+            dealt = rows.repartitionByRange(STAMP, *self.spread)
             (
-                rows.repartitionByRange(STAMP, *self.spread)
+                (dealt if shape is None else shape(dealt).select(*self.columns))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(STAMP)
@@ -258,24 +262,36 @@ class FactStore:
             self.overwrite_stamps(kept.unionByName(fresh), [stamp])
         self.release_staging()
 
-    def replace_range(self, new_rows: DataFrame, lo: int | None, hi: int | None) -> list[int]:
+    def replace_range(
+        self,
+        new_rows: DataFrame,
+        lo: int | None,
+        hi: int | None,
+        shape: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> list[int]:
         """Overwrite the stamps in [lo, hi] with ``new_rows`` and return the stamps replaced.
 
         Between two given bounds, stored stamps that get no new rows are cleared. With an open
         side only stamps that have new rows are replaced, so facts older than the bookings stay.
+
+        ``shape`` groups the new rows into the store's own. Its groups must hold the stamp and the
+        ``spread`` columns: they then form where the rows are written, without a shuffle of their own.
         """
         self.recover()
-        fresh = new_rows.select(*self.columns)
+        fresh = new_rows if shape else new_rows.select(*self.columns)
         if lo is not None:
             fresh = fresh.where(F.col(STAMP) >= F.lit(lo))
         if hi is not None:
             fresh = fresh.where(F.col(STAMP) <= F.lit(hi))
-        fresh = self.materialize(fresh)
+        fresh = self.materialize(fresh, fresh.schema)
         replaced = fresh.select(STAMP)
         if lo is not None and hi is not None:
             replaced = replaced.union(self.read_range(lo, hi).select(STAMP))
         stamps = [r[0] for r in replaced.distinct().collect()]
-        self.overwrite_stamps(fresh, stamps, materialized=True)
+        if shape:
+            self._swap_in(fresh, stamps, shape)
+        else:
+            self.overwrite_stamps(fresh, stamps, materialized=True)
         self.release_staging()
         return stamps
 

@@ -9,6 +9,7 @@ from dealboard.operators.facts import build_period_facts, build_range_facts
 from dealboard.operators.reports import enrich, nest
 from dealboard.plans.fact_jobs import deal_fact_backfill
 from dealboard.plans.merchant_jobs import merchant_customer_months
+from dealboard.plans.report_jobs import deal_report_backfill
 from dealboard.schemas import DEAL_KIND, RESERVATION_KIND
 from dealboard.sources.fact_store import FactStore
 from dealboard.sources.tables import Tables
@@ -81,3 +82,17 @@ def test_customers_are_summed_and_dated_after_one_shuffle(spark, sample_dir):
     plan = plan_text(merchant_customer_months(spark, sample_dir))
     by_user = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(") and "user_id" in line]
     assert len(by_user) == 1
+
+
+def test_archived_reports_form_where_they_are_written(spark, sample_dir, monkeypatch):
+    whole, plans = FactStore._swap_in, []
+
+    def watched(store, rows, stamps, shape=None):
+        dealt = rows.repartitionByRange("created_at", *store.spread)
+        plans.append(plan_text(shape(dealt) if shape else dealt))
+        whole(store, rows, stamps, shape)
+
+    monkeypatch.setattr(FactStore, "_swap_in", watched)
+    assert deal_report_backfill(spark, sample_dir, first="2024-01-03", last="2024-01-04").count() > 0
+    exchanges = [line for line in plans[0].splitlines() if line.startswith("Arguments: ") and "partitioning(" in line]
+    assert len(exchanges) == 1 and "rangepartitioning(" in exchanges[0] and "collect_list" in plans[0]
